@@ -1,0 +1,13 @@
+"""The report queries against their literal SQL statement in DuckDB."""
+
+from conftest import assert_same, duck, sql_text
+
+from ledger_audit.plans import report
+
+
+def test_material_invoice_lines(spark, sf001):
+    assert_same(report.material_invoice_lines_job(spark, sf001), duck(sf001, sql_text("material_invoice_lines")))
+
+
+def test_audit_report(spark, sf001):
+    assert_same(report.audit_report_job(spark, sf001), duck(sf001, sql_text("audit_report")))
