@@ -33,22 +33,24 @@ def date_order_key(ts: str = "inv_ts", row_id: str = "row_id") -> Column:
     return F.struct(F.col(ts).isNull().alias("undated"), F.col(ts).alias("ts"), F.col(row_id).alias("row_id"))
 
 
-def repeat_groups(lines: DataFrame, keys: tuple[str, ...] = REPEAT_KEYS, with_first: bool = True) -> DataFrame:
+def repeat_groups(lines: DataFrame, keys: tuple[str, ...] = REPEAT_KEYS, with_first: bool = True,
+                  scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per repeat group: the keys, ``group_size`` and ``first_row_id``.
 
     ``first_row_id`` is the group's first line in date order; it needs ``inv_ts``.
+    ``scope`` columns (a report period, say) keep groups of different scopes apart.
     """
     aggs = [F.count(F.lit(1)).alias("group_size")]
     if with_first:
         aggs.append(F.min(date_order_key()).getField("row_id").alias("first_row_id"))
-    return lines.groupBy(*keys).agg(*aggs)
+    return lines.groupBy(*scope, *keys).agg(*aggs)
 
 
-def totals_from_groups(groups: DataFrame) -> DataFrame:
+def totals_from_groups(groups: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Per non-null invoice number: deduplicated total, line and repeat counts."""
     return (
         groups.where(F.col("invoice_no").isNotNull())
-        .groupBy("invoice_no")
+        .groupBy(*scope, "invoice_no")
         .agg(
             F.coalesce(F.sum("gross_amt"), F.lit(0)).cast(TOTAL_TYPE).alias("invoice_total"),
             F.sum("group_size").cast("long").alias("line_count"),
@@ -71,17 +73,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def flag_repeats(lines: DataFrame, keys: tuple[str, ...] = REPEAT_KEYS, with_totals: bool = False) -> DataFrame:
+def flag_repeats(lines: DataFrame, keys: tuple[str, ...] = REPEAT_KEYS, with_totals: bool = False,
+                 scope: tuple[str, ...] = ()) -> DataFrame:
     """Every line with ``is_repeat``, ``first_amt``, ``group_size`` and, if asked,
     ``invoice_total`` (null for lines without an invoice number).
 
     ``lines`` needs ``row_id``, the keys and ``inv_ts``.  No line is removed.
+    With ``scope``, repeats and totals are found within each scope value.
     """
-    groups = repeat_groups(lines, keys)
+    groups = repeat_groups(lines, keys, scope=scope)
     if with_totals:
-        totals = totals_from_groups(groups).select("invoice_no", "invoice_total")
-        groups = groups.join(totals, "invoice_no", "left")
-    joined = null_safe_join(lines, groups, keys)
+        totals = totals_from_groups(groups, scope).select(*scope, "invoice_no", "invoice_total")
+        groups = groups.join(totals, [*scope, "invoice_no"], "left")
+    joined = null_safe_join(lines, groups, (*scope, *keys))
     is_repeat = F.col("row_id") != F.col("first_row_id")
     return (
         joined.withColumn("is_repeat", is_repeat)

@@ -196,31 +196,13 @@ def audit_report_by_month(ledger: DataFrame, year: int, months, rules: Rules = D
     lines = ledger.select(*NARROW, "inv_ts").where(in_period("inv_ts", year, months))
     lines = lines.where(~starts_with_any("invoice_no", rules.excluded_prefixes))
     lines = lines.withColumn("period", F.date_format("inv_ts", "yyyyMM"))
-    keys = ("period", *REPEAT_KEYS)
-    flagged = _flag_by_period(lines, keys)
+    flagged = flag_repeats(lines, with_totals=True, scope=("period",))
     kept = material_lines(flagged, rules)
     stamp = F.concat(F.lit(f"{year:04d}"[-2:]), F.substring("period", 5, 2))
     numbered = number_rows(kept, report_order(), run_col="invoice_no", group_cols=("period",))
     return numbered.withColumn("filing_name", filing_name("seq_no", "is_first", stamp))
 
 
-def _flag_by_period(lines: DataFrame, keys) -> DataFrame:
-    from ledger_audit.operators.repeats import null_safe_join, repeat_groups
-
-    groups = repeat_groups(lines, keys)
-    totals = (
-        groups.where(F.col("invoice_no").isNotNull())
-        .groupBy("period", "invoice_no")
-        .agg(F.coalesce(F.sum("gross_amt"), F.lit(0)).cast("decimal(28,2)").alias("invoice_total"))
-    )
-    groups = groups.join(totals, ["period", "invoice_no"], "left")
-    joined = null_safe_join(lines, groups, keys)
-    is_repeat = F.col("row_id") != F.col("first_row_id")
-    return joined.withColumn("is_repeat", is_repeat).withColumn(
-        "first_amt", F.when(is_repeat, F.lit(0)).otherwise(F.col("gross_amt")).cast("decimal(18,2)")
-    ).drop("first_row_id")
-
-
 def audit_report_by_month_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, months=DEFAULT_MONTHS,
                               rules: Rules = DEFAULT_RULES) -> DataFrame:
     ledger = read_ledger(spark, data_dir, NARROW)
