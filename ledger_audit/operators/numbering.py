@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledger_audit.session import checkpoint_dir
+from ledger_audit.session import checkpoint_dir, ship_package
 
 _PID = "__pid"
 _GRP = "__grp"
@@ -170,6 +170,7 @@ def number_rows(df: DataFrame, order: list[Column], run_col: str | None = None,
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    ship_package(spark)
     grp = F.to_json(F.struct(*[F.col(c) for c in group_cols])) if group_cols else F.lit("")
     keyed = df.withColumn(_GRP, grp)
     sort_keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order)

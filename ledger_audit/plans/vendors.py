@@ -21,6 +21,7 @@ from ledger_audit.operators.graph import connected_components
 from ledger_audit.operators.repeats import REPEAT_KEYS, TOTAL_TYPE, invoice_totals, null_safe_join, repeat_groups
 from ledger_audit.plans.report import NARROW
 from ledger_audit.rules import DEFAULT_RULES, Rules
+from ledger_audit.session import ship_package
 from ledger_audit.sources.tables import read_ledger
 
 
@@ -229,6 +230,7 @@ def vendor_name_resolution(lines: DataFrame) -> DataFrame:
     Only the distinct spellings (with their line counts) reach Python, for the
     NFC step; the rest are JVM expressions and aggregations.
     """
+    ship_package(lines.sparkSession)
     spellings = lines.where(F.col("vendor_name").isNotNull()).groupBy("vendor_name").agg(
         F.count(F.lit(1)).alias("c"))
     keyed = spellings.withColumn("norm", collapsed_upper(nfc("vendor_name")))

@@ -73,3 +73,29 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared work folder for one staged table."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Steps that run Python on executors (``mapInPandas``, pandas UDFs) pickle
+    functions by reference to this package.  The package is zipped once per
+    session and added with ``addPyFile``, as a job submitted with
+    ``--py-files`` would do.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_ledger_audit_shipped", False):
+        return
+    import zipfile
+    from pathlib import Path
+
+    import ledger_audit
+
+    root = Path(ledger_audit.__file__).parent
+    target = Path(tempfile.mkdtemp(prefix="ledger-audit-pkg-")) / "ledger_audit.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(root.rglob("*")):
+            if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+                zf.write(path, path.relative_to(root.parent).as_posix())
+    sc.addPyFile(str(target))
+    sc._ledger_audit_shipped = True

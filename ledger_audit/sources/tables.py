@@ -45,3 +45,15 @@ def read_ledger(spark: SparkSession, data_dir: str, columns: list[str] | None =
         if columns and "inv_date" not in columns:
             df = df.drop("inv_date")
     return df
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path`` (any file system)."""
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception as err:
+        text = str(err)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return False
+        raise
