@@ -278,3 +278,58 @@ def review_sample_invoices_job(spark: SparkSession, data_dir: str, seed: int = 2
 
 
 __all__ = [n for n in dir() if n.endswith("_job")] + ["nfc", "vendor_invoices", "vendor_name_resolution"]
+
+
+@F.pandas_udf(StringType())
+def loose_name(s: pd.Series) -> pd.Series:
+    """Name key that ignores accents, punctuation, case and spacing."""
+
+    def key(v):
+        if v is None:
+            return None
+        base = "".join(ch for ch in unicodedata.normalize("NFKD", v) if not unicodedata.combining(ch))
+        base = "".join(ch if ch.isalnum() else " " for ch in base)
+        return " ".join(base.upper().split())
+
+    return s.map(key)
+
+
+def vendor_name_clusters(lines: DataFrame, min_fuzzy_length: int = 6) -> DataFrame:
+    """Cluster vendor-name spellings that differ by accents, punctuation, case,
+    spacing or one typo.
+
+    Spellings with the same loose key (accents, punctuation and spacing
+    dropped, upper case) are one cluster.  Keys of at least
+    ``min_fuzzy_length`` characters are also linked when one edit apart: every
+    key is expanded to its one-character deletions and keys sharing an
+    expansion are joined -- an equi-join, so only true near neighbours are ever
+    compared -- then checked with ``levenshtein``.  Clusters are the connected
+    components of those links.  ``canonical`` is the cluster's spelling on most
+    lines (ties: smallest text).
+    """
+    ship_package(lines.sparkSession)
+    spellings = lines.where(F.col("vendor_name").isNotNull()).groupBy("vendor_name").agg(
+        F.count(F.lit(1)).alias("c"))
+    keyed = spellings.withColumn("k", loose_name("vendor_name")).where(F.col("k") != "").checkpoint(eager=True)
+    keys = keyed.select("k").distinct()
+    fuzzy = keys.where(F.length("k") >= min_fuzzy_length)
+    # The key itself (i = 0) and the key without its i-th character (i = 1..n).
+    deletions = F.expr("transform(sequence(0, length(k)), i -> IF(i = 0, k, concat(substr(k, 1, i - 1), substr(k, i + 1))))")
+    variants = fuzzy.select("k", F.explode(deletions).alias("v")).distinct()
+    a = variants.select(F.col("k").alias("src"), "v")
+    b = variants.select(F.col("k").alias("dst"), "v")
+    edges = a.join(b, "v").where((F.col("src") < F.col("dst")) & (F.levenshtein("src", "dst") <= 1)).select(
+        "src", "dst").distinct()
+    comps = connected_components(keys.select(F.col("k").alias("id")), edges)
+    members = keyed.join(comps.withColumnRenamed("id", "k"), "k")
+    per = members.groupBy("component").agg(
+        F.min(F.struct((-F.col("c")).alias("neg"), F.col("vendor_name"))).getField("vendor_name").alias("canonical"),
+        F.count(F.lit(1)).cast("long").alias("spellings"),
+        F.sum("c").cast("long").alias("cluster_lines"),
+    )
+    return members.join(per, "component").select(
+        "vendor_name", "canonical", "spellings", F.col("c").cast("long").alias("lines"), "cluster_lines")
+
+
+def vendor_name_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendor_name_clusters(read_ledger(spark, data_dir, ["vendor_name"], with_dates=False))
