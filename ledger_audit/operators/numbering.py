@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,9 +173,12 @@ def number_rows(df: DataFrame, order: list[Column], run_col: str | None = None,
     checkpoint_dir(spark)
     ship_package(spark)
     grp = F.to_json(F.struct(*[F.col(c) for c in group_cols])) if group_cols else F.lit("")
-    keyed = df.withColumn(_GRP, grp)
+    # The sort runs its input twice (range-boundary sampling, then the sort);
+    # keeping the input avoids re-running its lineage for the second pass.
+    keyed = df.withColumn(_GRP, grp).persist(StorageLevel.MEMORY_AND_DISK)
     sort_keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order)
     ordered = keyed.orderBy(*sort_keys).checkpoint(eager=True)
+    keyed.unpersist()
     tagged = ordered.withColumn(_PID, F.spark_partition_id())
 
     summary = [r.asDict() for r in tagged.mapInPandas(_summarise(run_col), _SUMMARY_SCHEMA).collect()]
