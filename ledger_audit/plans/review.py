@@ -85,12 +85,26 @@ def merge_review_into_report_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def merge_into_report(report: DataFrame, entries: DataFrame) -> DataFrame:
-    """The report with reviewers' current values in its review columns."""
+    """The report with reviewers' current values in its review columns.
+
+    A reviewer's value replaces the report's; where a line has no entry for a
+    field, a value the ledger already carried (such as the entity tax paid)
+    is kept.  Columns keep their places in the report layout.
+    """
     reviewed = review_columns(entries).drop("tax_status")
     fields = [c for c in reviewed.columns if c != "row_id"]
-    base = report.drop(*[c for c in fields if c in report.columns])
-    joined = base.join(reviewed, "row_id", "left")
-    return joined.select(*[c for c in report.columns if c not in fields] + fields)
+    renamed = reviewed.select("row_id", *[F.col(c).alias(f"__rv_{c}") for c in fields])
+    joined = report.join(renamed, "row_id", "left")
+    types = dict(reviewed.dtypes)
+    merged = {}
+    for c in fields:
+        if c in report.columns:
+            kept = F.col(c).try_cast(types[c]) if types[c] != "string" else F.nullif(F.col(c), F.lit(""))
+            merged[c] = F.coalesce(F.col(f"__rv_{c}"), kept)
+        else:
+            merged[c] = F.col(f"__rv_{c}")
+    out = joined.withColumns(merged)
+    return out.select(*report.columns, *[c for c in fields if c not in report.columns])
 
 
 def parse_review_amounts(entries: DataFrame) -> DataFrame:
@@ -180,3 +194,10 @@ def refund_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_inv.where(F.col("refund") == 1).join(periods, "invoice_no").select(
         "invoice_no", "period", "lines", "combined_tax", "state_tax"
     )
+
+
+def reviewed_report_job(spark: SparkSession, data_dir: str, year: int = 2024, months=(1, 2, 3)) -> DataFrame:
+    """The period's full report with reviewers' current values in its review columns."""
+    from ledger_audit.plans.report import full_report_job
+
+    return merge_into_report(full_report_job(spark, data_dir, year, months), read_table(spark, data_dir, REVIEWS))
