@@ -8,10 +8,10 @@ included ('1, 3' includes February, '12, 1' the whole year), and the line
 after the span may be undated.  When no line is dated in the period the
 report falls back to the whole ledger.
 
-Plan shape: the bounds are one global aggregate and the neighbours are
-top-k scans (bounded by ``pad``), so nothing is sorted globally; the slice
-itself is a plain filter with literal bounds, which prunes month partitions of
-a staged ledger.
+Plan shape: one aggregation per calendar month (a row per month reaches the
+driver) gives the bounds and the neighbours, so nothing is sorted globally;
+the slice itself is a plain filter with literal bounds, which prunes month
+partitions of a staged ledger.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from ledger_audit.functions.dates import in_period
 from ledger_audit.rules import DEFAULT_RULES, Rules
 
+UNDATED = "~"
+
 
 def check_period(year: int, months) -> tuple[int, list[int]]:
     """Validate a period: a four-digit year and months 1-12, at least one."""
@@ -85,30 +87,58 @@ class Slice:
         return F.col("row_id").isin(pads) if pads else F.lit(False)
 
 
-def resolve_slice(lines: DataFrame, year: int, months, rules: Rules = DEFAULT_RULES) -> Slice:
-    """Find the period's span and its neighbouring lines.
+def month_edges(lines: DataFrame) -> DataFrame:
+    """First and last line, in date order, of every calendar month that has lines.
 
-    Runs two small jobs: the bounds aggregate, and the top-``pad`` lines on each
-    side of the span.
+    Undated lines form a last pseudo-month ``'~'`` (it sorts after every
+    ``yyyy-MM``), as date order puts them last.  One row per month.
     """
-    b = period_bounds(lines, year, months).first()
-    if b["first_ts"] is None:
+    key = F.struct(F.col("inv_ts").isNull().alias("undated"), F.col("inv_ts").alias("ts"), F.col("row_id"))
+    return lines.groupBy(F.coalesce(F.date_format("inv_ts", "yyyy-MM"), F.lit(UNDATED)).alias("ym")).agg(
+        F.min(key).alias("first"), F.max(key).alias("last"), F.count(F.lit(1)).alias("lines"))
+
+
+def resolve_slice(lines: DataFrame, year: int, months, rules: Rules = DEFAULT_RULES) -> Slice:
+    """Find the period's span and its neighbouring lines in one pass over the ledger.
+
+    Every line of a calendar month in the period matches, so the first
+    matching line is the first line of the earliest matching month and the
+    last is the last line of the latest one; the neighbour before is the last
+    line of the month before, the neighbour after the first line of the month
+    after (or the first undated line).  All of that comes from ``month_edges``,
+    one row per calendar month.  More than one neighbour per side is found
+    with two top-``pad`` scans.
+    """
+    year, months = check_period(year, months)
+    edges = {r["ym"]: r for r in month_edges(lines).collect()}
+    wanted = {f"{year:04d}-{m:02d}" for m in months}
+    hit = sorted(ym for ym in edges if ym in wanted)
+    if not hit:
         return Slice(None, None, (), (), empty=not rules.fallback_all)
-    b_first, b_last = b["first_ts"], b["last_ts"]
+    lo, hi = edges[hit[0]]["first"], edges[hit[-1]]["last"]
+    if rules.pad != 1:
+        return _padded_slice(lines, lo["ts"], hi["ts"], rules.pad)
+    earlier = [ym for ym in edges if ym < hit[0]]
+    later = [ym for ym in edges if ym > hit[-1]]
+    before = (edges[max(earlier)]["last"]["row_id"],) if earlier else ()
+    after = (edges[min(later)]["first"]["row_id"],) if later else ()
+    return Slice(lo["ts"], hi["ts"], before, after)
+
+
+def _padded_slice(lines: DataFrame, first_ts, last_ts, pad: int) -> Slice:
     before_ids: tuple[int, ...] = ()
     after_ids: tuple[int, ...] = ()
-    if rules.pad > 0:
-        lo = ts_literal(b_first)
-        hi = ts_literal(b_last)
+    if pad > 0:
+        lo, hi = ts_literal(first_ts), ts_literal(last_ts)
         before = (lines.where(F.col("inv_ts") < lo)
-                  .orderBy(F.col("inv_ts").desc(), F.col("row_id").desc()).limit(rules.pad)
+                  .orderBy(F.col("inv_ts").desc(), F.col("row_id").desc()).limit(pad)
                   .select("row_id").collect())
         after = (lines.where((F.col("inv_ts") > hi) | F.col("inv_ts").isNull())
-                 .orderBy(F.col("inv_ts").asc_nulls_last(), F.col("row_id").asc()).limit(rules.pad)
+                 .orderBy(F.col("inv_ts").asc_nulls_last(), F.col("row_id").asc()).limit(pad)
                  .select("row_id").collect())
         before_ids = tuple(int(r["row_id"]) for r in before)
         after_ids = tuple(int(r["row_id"]) for r in after)
-    return Slice(b_first, b_last, before_ids, after_ids)
+    return Slice(first_ts, last_ts, before_ids, after_ids)
 
 
 def period_slice(lines: DataFrame, year: int, months, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, Slice]:
