@@ -1,28 +1,32 @@
-"""Positions and run numbers over a global order, without a one-task window.
+"""Positions, run numbers and previous values over a global order, without a
+one-task window.
 
 The report numbers its lines 1..n in report order and gives every run of
 equal invoice numbers one filing sequence number.  Written literally that is
 a window with no partition key: the whole input in one task.  Here it is a
 two-pass scan over a range-partitioned sort instead:
 
-1. Sort by (groups, order).  The sort key ends in a unique column, so range
-   partitioning spreads even a hot invoice evenly over tasks.  The sorted data
-   is checkpointed to the shared work folder: partition boundaries are then
-   fixed, and a lost executor cannot reshuffle rows between the passes.
-2. Pass one (``mapInPandas``) summarises every partition: per group, its
-   row count, run starts and first and last run value.  The summary has one
-   row per partition and group, so it stays small; it is collected and turned
-   into per-partition offsets (a prefix sum).
-3. Pass two (``mapInPandas``) adds the offsets to partition-local counters.
-
-A run starts where the run value differs from the previous row's in the
-same group; a null run value always starts a run.
+1. Sort by (group, order).  The sort key ends in a unique column, so range
+   partitioning spreads even one huge group evenly over tasks.  The sorted
+   data is checkpointed to the shared work folder: partition boundaries are
+   then fixed, and a lost executor cannot move rows between the passes.
+2. Pass one (``mapInPandas``) summarises every partition by its first and its
+   last group only -- rows, run starts, first and last run value.  Groups in
+   the middle of a partition start and end there and need nothing from
+   outside, so the summary has at most two rows per partition however many
+   groups there are.  It is collected and turned into the carry-in of each
+   partition (a prefix scan over partitions).
+3. Pass two (``mapInPandas``) continues the carried-in group and numbers all
+   other groups from scratch, vectorised per batch.
+
+A run starts where the run value differs from the previous row's in the same
+group; a null run value always starts a run.  With ``lag`` the previous row's
+run value in the group is returned too.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -36,6 +40,7 @@ _GRP = "__grp"
 
 _SUMMARY_SCHEMA = T.StructType([
     T.StructField("pid", T.IntegerType()),
+    T.StructField("which", T.StringType()),
     T.StructField("grp", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("starts", T.LongType()),
@@ -46,128 +51,147 @@ _SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def _starts(vals: pd.Series, grp: pd.Series, prev_val, prev_known: pd.Series) -> pd.Series:
-    """Run starts of one sorted batch, given each group's carried-in last value."""
-    same = grp.eq(grp.shift(1))
-    prev = vals.shift(1).where(same, prev_val)
-    known = same | prev_known
-    equal = vals.notna() & prev.notna() & (vals.astype(object) == prev.astype(object))
-    return ~(known & equal)
+def _batch(pdf: pd.DataFrame, run_col: str | None, carry: dict | None) -> dict:
+    """Vectorised scan of one sorted batch.
+
+    ``carry`` is the group open at the batch's start (``grp``, ``pos``,
+    ``seq``, ``last``, ``last_null``), or None.  Returns per-row positions
+    (and run starts, run numbers and previous values with ``run_col``) and the
+    segment id of every row: 0-based runs of one group within the batch.
+    """
+    grp = pdf[_GRP].astype(str).to_numpy()
+    n = len(grp)
+    new_seg = np.ones(n, dtype=bool)
+    new_seg[1:] = grp[1:] != grp[:-1]
+    seg = np.cumsum(new_seg) - 1
+    continues = carry is not None and grp[0] == carry["grp"]
+    local = pd.Series(np.ones(n, dtype=np.int64)).groupby(seg).cumsum().to_numpy()
+    pos = local + (np.where(seg == 0, carry["pos"], 0) if continues else 0)
+    out = {"seg": seg, "grp": grp, "pos": pos, "continues": continues}
+    if run_col is None:
+        return out
+    raw = pdf[run_col]
+    notna = raw.notna().to_numpy()
+    text = np.array([str(v) if ok else None for v, ok in zip(raw.to_numpy(), notna)], dtype=object)
+    prev = np.empty(n, dtype=object)
+    prev[1:] = text[:-1]
+    prev[new_seg] = None
+    has_prev = ~new_seg
+    if continues:
+        prev[0] = None if carry["last_null"] else carry["last"]
+        has_prev[0] = True
+    prev_ok = np.array([p is not None for p in prev], dtype=bool)
+    starts = ~(has_prev & notna & prev_ok & (text == prev))
+    seq = pd.Series(starts.astype(np.int64)).groupby(seg).cumsum().to_numpy()
+    if continues:
+        seq = seq + np.where(seg == 0, carry["seq"], 0)
+    out.update(text=text, prev=prev, has_prev=has_prev, starts=starts, seq=seq)
+    return out
+
+
+def _chunk(b: dict, s: int, run_col: str | None) -> dict:
+    idx = np.flatnonzero(b["seg"] == s)
+    f_val = b["text"][idx[0]] if run_col else None
+    l_val = b["text"][idx[-1]] if run_col else None
+    return {"grp": b["grp"][idx[0]], "rows": int(len(idx)),
+            "starts": int(b["starts"][idx].sum()) if run_col else 0,
+            "first_val": f_val, "first_null": f_val is None, "last_val": l_val, "last_null": l_val is None}
 
 
 def _summarise(run_col: str | None):
     def run(batches):
-        state: dict[str, dict] = {}
-        pid = None
+        pid, first, cur = None, None, None
         for pdf in batches:
             if pdf.empty:
                 continue
             pid = int(pdf[_PID].iloc[0])
-            grp = pdf[_GRP].astype(str)
-            if run_col is None:
-                for g, n in grp.value_counts(sort=False).items():
-                    s = state.setdefault(g, {"rows": 0, "starts": 0, "first": None, "first_null": True,
-                                             "last": None, "last_null": True, "seen": False})
-                    s["rows"] += int(n)
-                continue
-            vals = pdf[run_col].astype(object).where(pdf[run_col].notna(), None)
-            carry = grp.map(lambda g: state[g]["last"] if g in state else None)
-            carry_null = grp.map(lambda g: state[g]["last_null"] if g in state else True)
-            known = grp.map(lambda g: g in state)
-            prev_val = carry.where(~carry_null, None)
-            starts = _starts(vals, grp, prev_val, known)
-            for g, idx in grp.groupby(grp, sort=False).groups.items():
-                sub = vals.loc[idx]
-                s = state.get(g)
-                if s is None:
-                    first = sub.iloc[0]
-                    s = state[g] = {"rows": 0, "starts": 0, "first": first,
-                                    "first_null": first is None, "last": None, "last_null": True}
-                s["rows"] += len(sub)
-                s["starts"] += int(starts.loc[idx].sum())
-                last = sub.iloc[-1]
-                s["last"], s["last_null"] = last, last is None
+            carry = None if cur is None else {"grp": cur["grp"], "pos": cur["rows"], "seq": cur["starts"],
+                                              "last": cur["last_val"], "last_null": cur["last_null"]}
+            b = _batch(pdf, run_col, carry)
+            segs = int(b["seg"][-1]) + 1
+            head = _chunk(b, 0, run_col)
+            if b["continues"]:
+                cur["rows"] += head["rows"]
+                cur["starts"] += head["starts"]
+                cur["last_val"], cur["last_null"] = head["last_val"], head["last_null"]
+            else:
+                if cur is not None and first is None:
+                    first = cur
+                cur = head
+            if segs > 1:
+                if first is None:
+                    first = cur
+                cur = _chunk(b, segs - 1, run_col)
         if pid is None:
             return
-        out = [
-            {"pid": pid, "grp": g, "rows": s["rows"], "starts": s["starts"],
-             "first_val": None if s.get("first") is None else str(s["first"]),
-             "first_null": s.get("first_null", True),
-             "last_val": None if s.get("last") is None else str(s["last"]),
-             "last_null": s.get("last_null", True)}
-            for g, s in state.items()
-        ]
+        first = first if first is not None else cur
+        out = [dict(first, pid=pid, which="first")]
+        if cur is not first:
+            out.append(dict(cur, pid=pid, which="last"))
         yield pd.DataFrame(out, columns=[f.name for f in _SUMMARY_SCHEMA.fields])
 
     return run
 
 
-def _offsets(summary: list, with_runs: bool) -> dict:
-    """Per (partition, group): rows and runs before it, and the run value carried in."""
-    by_group = defaultdict(list)
-    for r in summary:
-        by_group[r["grp"]].append(r)
-    out = {}
-    for g, chunks in by_group.items():
-        chunks.sort(key=lambda r: r["pid"])
-        pos, seq = 0, 0
-        carry, carry_null, known = None, True, False
-        for c in chunks:
-            out[(c["pid"], g)] = (pos, seq, carry, carry_null, known)
-            pos += c["rows"]
-            if with_runs:
-                first_continues = known and not carry_null and not c["first_null"] and carry == c["first_val"]
-                seq += c["starts"] - (1 if first_continues else 0)
-                carry, carry_null, known = c["last_val"], c["last_null"], True
-    return out
+def _carries(summary: list, with_runs: bool) -> dict:
+    """Carry-in of every partition: the group left open by earlier partitions,
+    with the rows and runs it already has and its last run value."""
 
+    def extend(base, stats):
+        joins = (with_runs and base is not None and not base["last_null"] and not stats["first_null"]
+                 and base["last"] == stats["first_val"])
+        return {"grp": stats["grp"], "pos": (base["pos"] if base else 0) + stats["rows"],
+                "seq": (base["seq"] if base else 0) + stats["starts"] - (1 if joins else 0),
+                "last": stats["last_val"], "last_null": stats["last_null"]}
 
-def _assign(run_col: str | None, offsets: dict, position: str, seq: str, is_first: str, out_cols: list[str]):
+    by_pid: dict[int, dict] = {}
+    for r in summary:
+        by_pid.setdefault(r["pid"], {})[r["which"]] = r
+    carries = {}
+    open_grp = None
+    for pid in sorted(by_pid):
+        first, last = by_pid[pid]["first"], by_pid[pid].get("last")
+        cont = open_grp is not None and open_grp["grp"] == first["grp"]
+        carries[pid] = dict(open_grp) if cont else None
+        open_grp = extend(open_grp if cont else None, first) if last is None else extend(None, last)
+    return carries
+
+
+def _assign(run_col: str | None, carries: dict, position: str, seq: str, is_first: str, lag: str | None,
+            out_cols: list[str]):
     def run(batches):
-        state: dict[str, list] = {}
+        state, started = None, False
         for pdf in batches:
             if pdf.empty:
                 continue
-            pid = int(pdf[_PID].iloc[0])
-            grp = pdf[_GRP].astype(str)
-            for g in grp.unique():
-                if g not in state:
-                    pos0, seq0, carry, carry_null, known = offsets[(pid, g)]
-                    state[g] = [pos0, seq0, carry, carry_null, known]
-            base_pos = grp.map(lambda g: state[g][0])
-            local = grp.groupby(grp, sort=False).cumcount()
-            pdf[position] = (base_pos + local + 1).astype("int64")
+            if not started:
+                state, started = carries.get(int(pdf[_PID].iloc[0])), True
+            b = _batch(pdf, run_col, state)
+            pdf[position] = b["pos"].astype("int64")
+            end = len(pdf) - 1
+            state = {"grp": b["grp"][end], "pos": int(b["pos"][end]), "seq": 0, "last": None, "last_null": True}
             if run_col is not None:
-                vals = pdf[run_col].astype(object).where(pdf[run_col].notna(), None)
-                carry = grp.map(lambda g: state[g][2])
-                carry_null = grp.map(lambda g: state[g][3])
-                known = grp.map(lambda g: state[g][4])
-                prev_val = carry.where(~carry_null.astype(bool), None)
-                starts = _starts(vals.map(lambda v: None if v is None else str(v)), grp, prev_val,
-                                 known.astype(bool))
-                base_seq = grp.map(lambda g: state[g][1])
-                pdf[is_first] = starts.astype(bool)
-                pdf[seq] = (base_seq + starts.astype("int64").groupby(grp, sort=False).cumsum()).astype("int64")
-            for g, idx in grp.groupby(grp, sort=False).groups.items():
-                st = state[g]
-                st[0] += len(idx)
-                if run_col is not None:
-                    st[1] = int(pdf.loc[idx[-1], seq])
-                    last = vals.loc[idx[-1]]
-                    st[2], st[3], st[4] = (None if last is None else str(last)), last is None, True
+                pdf[is_first] = b["starts"].astype(bool)
+                pdf[seq] = b["seq"].astype("int64")
+                if lag is not None:
+                    pdf[lag] = b["prev"]
+                state.update(seq=int(b["seq"][end]), last=b["text"][end], last_null=b["text"][end] is None)
             yield pdf[out_cols]
 
     return run
 
 
 def number_rows(df: DataFrame, order: list[Column], run_col: str | None = None, group_cols: tuple[str, ...] = (),
-                position: str = "position", seq: str = "seq_no", is_first: str = "is_first") -> DataFrame:
+                position: str = "position", seq: str = "seq_no", is_first: str = "is_first",
+                lag: str | None = None) -> DataFrame:
     """Add ``position`` (1..n in ``order`` within each group) and, with ``run_col``,
-    ``is_first`` (a run starts here) and ``seq`` (the run's number, from 1).
+    ``is_first`` (a run starts here), ``seq`` (the run's number, from 1) and,
+    if ``lag`` names a new column, the previous row's run value in the group
+    as text (null on a group's first row).
 
     ``order`` must end in a unique column so the numbering is deterministic.
-    Groups should be few (report periods, say): the summary has a row per
-    partition and group.
+    Any number of groups is fine: between the passes only two summary rows per
+    partition reach the driver.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -182,12 +206,13 @@ def number_rows(df: DataFrame, order: list[Column], run_col: str | None = None,
     tagged = ordered.withColumn(_PID, F.spark_partition_id())
 
     summary = [r.asDict() for r in tagged.mapInPandas(_summarise(run_col), _SUMMARY_SCHEMA).collect()]
-    offsets = _offsets(summary, run_col is not None)
+    carries = _carries(summary, run_col is not None)
 
-    base_fields = [f for f in df.schema.fields]
     extra = [T.StructField(position, T.LongType(), False)]
     if run_col is not None:
         extra += [T.StructField(is_first, T.BooleanType(), False), T.StructField(seq, T.LongType(), False)]
-    out_schema = T.StructType(base_fields + extra)
+        if lag is not None:
+            extra.append(T.StructField(lag, T.StringType(), True))
+    out_schema = T.StructType(list(df.schema.fields) + extra)
     out_cols = [f.name for f in out_schema.fields]
-    return tagged.mapInPandas(_assign(run_col, offsets, position, seq, is_first, out_cols), out_schema)
+    return tagged.mapInPandas(_assign(run_col, carries, position, seq, is_first, lag, out_cols), out_schema)

@@ -10,10 +10,10 @@ columns -- a partial aggregation, so one busy line never lands whole in a task.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.amounts import parse_typed_amount
+from ledger_audit.operators.numbering import number_rows
 from ledger_audit.rules import AMOUNT_FIELDS, TAX_STATUSES
 from ledger_audit.sources.tables import REVIEWS, read_table
 
@@ -168,11 +168,16 @@ def reviewer_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries that replaced a different earlier value of the same line and field."""
+    """Entries that replaced a different earlier value of the same line and field.
+
+    Each entry's predecessor comes from the global numbering scan (ordered by
+    line, field, entry time and id), not from a window: one line and field
+    with a huge history is spread over many tasks.
+    """
     entries = read_table(spark, data_dir, REVIEWS)
-    w = Window.partitionBy(*KEY).orderBy("entered_at", "entry_id")
-    prev = entries.withColumn("old_value", F.lag("value").over(w)).withColumn("n", F.row_number().over(w))
-    return prev.where((F.col("n") > 1) & ~F.col("old_value").eqNullSafe(F.col("value"))).select(
+    ordered = number_rows(entries, [F.col("entered_at").asc(), F.col("entry_id").asc()], run_col="value",
+                          group_cols=tuple(KEY), position="n", lag="old_value")
+    return ordered.where((F.col("n") > 1) & ~F.col("old_value").eqNullSafe(F.col("value"))).select(
         "entry_id", "row_id", "field", "old_value", F.col("value").alias("new_value"),
         F.col("reviewer").alias("changed_by"), F.col("entered_at").alias("changed_at"),
     )

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 from ledger_audit.functions.dates import year_month
 from ledger_audit.functions.text import collapsed_upper, starts_with_any, unicode_trim
 from ledger_audit.operators.graph import connected_components
+from ledger_audit.operators.quantiles import group_medians
 from ledger_audit.operators.repeats import REPEAT_KEYS, TOTAL_TYPE, invoice_totals, null_safe_join, repeat_groups
 from ledger_audit.plans.report import NARROW
 from ledger_audit.rules import DEFAULT_RULES, Rules
@@ -190,16 +191,17 @@ def benford_first_digit_job(spark: SparkSession, data_dir: str, min_lines: int =
 def amount_anomalies_job(spark: SparkSession, data_dir: str, min_lines: int = 30, cut: float = 5.0) -> DataFrame:
     """Lines far from their vendor's usual amount by a robust z-score on log amounts.
 
-    Medians are exact (``percentile`` keeps a value-count map per vendor, merged
-    across partitions).
+    Both medians (of the log amounts, then of their absolute deviations) are
+    exact and found by ranking over a distributed sort, so a vendor with a
+    third of all lines is never handled in one task.
     """
     lines = _amount_lines(spark, data_dir).withColumn("x", F.ln(F.abs("gross_amt").cast("double")))
-    med = lines.groupBy("vendor_code").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("x", 0.5).alias("m")
-    ).where(F.col("n") >= min_lines)
+    med = group_medians(lines, "vendor_code", "x", "row_id", "m").where(F.col("n") >= min_lines)
     dev = lines.join(med.select("vendor_code", "m"), "vendor_code").withColumn("d", F.abs(F.col("x") - F.col("m")))
-    mad = dev.groupBy("vendor_code").agg(F.percentile("d", 0.5).alias("s")).where(F.col("s") > 0)
-    scored = dev.join(mad, "vendor_code").withColumn("score", F.col("d") / (F.lit(1.4826) * F.col("s")))
+    dev = dev.checkpoint(eager=True)
+    mad = group_medians(dev, "vendor_code", "d", "row_id", "s").where(F.col("s") > 0)
+    scored = dev.join(mad.select("vendor_code", "s"), "vendor_code").withColumn(
+        "score", F.col("d") / (F.lit(1.4826) * F.col("s")))
     return scored.where(F.col("score") > cut).select("row_id", "vendor_code", "gross_amt",
                                                      F.col("score").cast("double"))
 
