@@ -33,6 +33,10 @@ def build_session(app_name: str = "ledger-audit", master: str | None = None, **c
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming state (repeat groups, invoice sums) lives in RocksDB on local
+        # disk, checkpointed with the query, instead of on the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for key, value in defaults.items():

@@ -3,10 +3,11 @@
 * ``ingest``: lines into the ledger table exactly once (file sink with its
   commit log, plus de-duplication of re-delivered lines by ``row_id``);
 * ``material_invoices``: invoice totals and material flags kept current, late
-  lines included, through two keyed tables (repeat groups, then invoices);
+  lines included, with repeat groups de-duplicated in the state store;
 * ``late_line_alerts``: lines loaded more than 90 days after their invoice
   date, each alerted once;
-* ``vendor_daily_loads``: lines, gross and distinct invoices per vendor and load day.
+* ``vendor_daily_loads``: lines, gross and distinct invoices per vendor and load
+  day, kept per (vendor, day, invoice) so no state key grows with a busy vendor.
 
 Every job takes the folder of the source table and a work folder for its
 checkpoint and sink, and returns the sink's content once caught up.
@@ -26,7 +27,6 @@ from ledger_audit.rules import DEFAULT_RULES, Rules
 from ledger_audit.session import work_path
 from ledger_audit.sources.tables import LEDGER
 from ledger_audit.streaming.common import (
-    BUCKET,
     event_time,
     read_keyed,
     read_stream,
@@ -72,44 +72,54 @@ def material_invoices(spark: SparkSession, source_dir: str, work_dir: str, rules
                       max_files_per_trigger: int | None = None, buckets: int = 64) -> str:
     """Keep invoice totals current as lines stream in.
 
-    Each micro-batch (1) upserts its repeat groups into a group table keyed by
-    the five repeat keys (the group's amount counts once, however often its
-    lines arrive, even when a batch is replayed), then (2) recomputes the
-    totals of the invoice buckets it touched from the group table and upserts
-    them into the invoice table.  Both tables are bucketed by invoice number,
-    so a batch rewrites only the buckets of the invoices it carries.
-    """
-    groups_path = os.path.join(work_dir, "groups")
-    invoices_path = os.path.join(work_dir, "invoices")
-    lines = read_stream(spark, source_dir, LEDGER, max_files_per_trigger).select(*REPEAT_KEYS, "loaded_at")
+    Two queries over the line stream, both in update mode with no watermark,
+    so a late line for an old invoice still counts:
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        groups = batch.groupBy(*REPEAT_KEYS).agg(F.max("loaded_at").alias("last_loaded"))
-        upsert_by_key(groups, groups_path, list(REPEAT_KEYS), ["last_loaded"], buckets, bucket_cols=["invoice_no"])
-        touched = [r[0] for r in groups.where(F.col("invoice_no").isNotNull()).select(
-            F.pmod(F.xxhash64("invoice_no"), F.lit(buckets)).cast("int")).distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.parquet(groups_path).where(F.col(BUCKET).isin(touched) & F.col("invoice_no").isNotNull())
-        totals = stored.groupBy("invoice_no").agg(
-            F.coalesce(F.sum("gross_amt"), F.lit(0)).cast(TOTAL_TYPE).alias("invoice_total"),
-            F.max("last_loaded").alias("last_loaded"),
-        ).withColumn(
-            "material",
-            (F.abs("invoice_total") >= F.lit(rules.threshold)) & ~starts_with_any("invoice_no", rules.excluded_prefixes),
-        )
-        upsert_by_key(totals, invoices_path, ["invoice_no"], ["last_loaded"], buckets)
-
-    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-    run_until_caught_up(writer)
-    return invoices_path
+    * totals: ``dropDuplicates`` on the five repeat keys (state per repeat
+      group, spread over the state store's partitions) feeding a running sum
+      per invoice number -- each group's amount counts once however often its
+      lines arrive;
+    * last load: the greatest ``loaded_at`` per invoice over all its lines.
+
+    Each micro-batch upserts the changed invoices into a keyed table (newest
+    batch wins), so a replayed batch changes nothing.  Reading joins the two
+    tables by invoice number.
+    """
+    lines = read_stream(spark, source_dir, LEDGER, max_files_per_trigger).select(*REPEAT_KEYS, "loaded_at").where(
+        F.col("invoice_no").isNotNull())
+    totals = lines.dropDuplicates(list(REPEAT_KEYS)).groupBy("invoice_no").agg(
+        F.sum("gross_amt").cast(TOTAL_TYPE).alias("gross"))
+    loads = lines.groupBy("invoice_no").agg(F.max("loaded_at").alias("last_loaded"))
+    for name, agg in (("totals", totals), ("loads", loads)):
+        path = os.path.join(work_dir, name)
+
+        def merge(batch: DataFrame, batch_id: int, path: str = path) -> None:
+            upsert_by_key(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["invoice_no"],
+                          ["batch_id"], buckets)
+
+        writer = (agg.writeStream.outputMode("update").foreachBatch(merge)
+                  .option("checkpointLocation", os.path.join(work_dir, f"checkpoint-{name}")))
+        run_until_caught_up(writer)
+    return work_dir
+
+
+def invoice_table(spark: SparkSession, work_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Current invoice totals, material flags and last load times of the stream."""
+    totals = read_keyed(spark, os.path.join(work_dir, "totals")).select("invoice_no", "gross")
+    loads = read_keyed(spark, os.path.join(work_dir, "loads")).select("invoice_no", "last_loaded")
+    total = F.coalesce(F.col("gross"), F.lit(0)).cast(TOTAL_TYPE)
+    return totals.join(loads, "invoice_no").select(
+        "invoice_no", total.alias("invoice_total"),
+        ((F.abs(total) >= F.lit(rules.threshold)) & ~starts_with_any("invoice_no", rules.excluded_prefixes)).alias(
+            "material"),
+        "last_loaded",
+    )
 
 
 def stream_material_invoices_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The invoice table after the whole stream: totals, material flag, last load."""
     wd = _work(spark, work_dir, "material-invoices")
-    path = material_invoices(spark, data_dir, wd)
-    return read_keyed(spark, path).select("invoice_no", "invoice_total", "material", "last_loaded")
+    return invoice_table(spark, material_invoices(spark, data_dir, wd))
 
 
 def late_line_alerts(spark: SparkSession, source_dir: str, work_dir: str, days: int = 90,
@@ -138,23 +148,23 @@ def stream_late_line_alerts_job(spark: SparkSession, data_dir: str, work_dir: st
 
 def vendor_daily_loads(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
                        buckets: int = 16) -> str:
-    """Lines, gross and distinct invoices per (vendor code, load day), updated per batch.
+    """Lines and gross per (vendor code, load day, invoice number), kept current per batch.
 
-    A streaming aggregation keeps per-key state (the invoice numbers seen as a
-    set, so distinct counts stay exact); each batch's changed keys are upserted
-    into the keyed table.
+    The streaming aggregation's state is keyed by the full triple, so a busy
+    vendor-day is spread over many state keys instead of one growing set;
+    each batch's changed triples are upserted into a keyed table.  Reading the table sums the triples per vendor and day and
+    counts their non-null invoice numbers, which gives exact distinct counts.
     """
     lines = read_stream(spark, source_dir, LEDGER, max_files_per_trigger)
-    agg = lines.groupBy("vendor_code", F.to_date("loaded_at").alias("day")).agg(
+    agg = lines.groupBy("vendor_code", F.to_date("loaded_at").alias("day"), "invoice_no").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
-        F.coalesce(F.sum("gross_amt"), F.lit(0)).cast(TOTAL_TYPE).alias("gross"),
-        F.collect_set("invoice_no").alias("invoice_set"),
-    ).select("vendor_code", "day", "lines", "gross", F.size("invoice_set").cast("long").alias("invoices"))
+        F.sum("gross_amt").cast(TOTAL_TYPE).alias("gross"),
+    )
     path = os.path.join(work_dir, "daily")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["vendor_code", "day"],
-                      ["batch_id"], buckets)
+        upsert_by_key(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
+                      ["vendor_code", "day", "invoice_no"], ["batch_id"], buckets)
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
@@ -162,7 +172,15 @@ def vendor_daily_loads(spark: SparkSession, source_dir: str, work_dir: str, max_
     return path
 
 
+def daily_loads_table(spark: SparkSession, path: str) -> DataFrame:
+    """The per-vendor, per-day view of the daily-loads table."""
+    return read_keyed(spark, path).groupBy("vendor_code", "day").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.coalesce(F.sum("gross"), F.lit(0)).cast(TOTAL_TYPE).alias("gross"),
+        F.count("invoice_no").cast("long").alias("invoices"),
+    )
+
+
 def stream_vendor_daily_loads_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     wd = _work(spark, work_dir, "vendor-daily")
-    return read_keyed(spark, vendor_daily_loads(spark, data_dir, wd)).select(
-        "vendor_code", "day", "lines", "gross", "invoices")
+    return daily_loads_table(spark, vendor_daily_loads(spark, data_dir, wd))

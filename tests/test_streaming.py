@@ -62,7 +62,7 @@ def test_material_invoices_match_batch_totals(spark, landing):
     stream_ledger.material_invoices(spark, str(dest), str(work), max_files_per_trigger=1, buckets=8)
     land_rest(dest, "jib_lines", chunks, 1)
     stream_ledger.material_invoices(spark, str(dest), str(work), max_files_per_trigger=1, buckets=8)
-    got = stream_ledger.stream_material_invoices_job(spark, str(dest), str(work)).toPandas()
+    got = stream_ledger.invoice_table(spark, str(work)).toPandas()
     want = duck(odd, """
         WITH g AS (SELECT vendor_name, invoice_no, property, billing_cat, gross_amt FROM jib_lines GROUP BY ALL),
         t AS (SELECT invoice_no, CAST(coalesce(sum(gross_amt), 0) AS DECIMAL(28,2)) AS invoice_total
