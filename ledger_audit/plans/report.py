@@ -23,6 +23,7 @@ from __future__ import annotations
 import logging
 import warnings
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,9 +98,12 @@ def audit_report(ledger: DataFrame, xref: DataFrame, year: int, months, rules: R
     review columns are added.
     """
     year, months = check_period(year, months)
-    narrow = ledger.select(*NARROW, "inv_ts")
+    # Kept while the slice is resolved, the repeats grouped and the lines
+    # numbered; the numbered lines come from a checkpoint, so it is released after.
+    narrow = ledger.select(*NARROW, "inv_ts").persist(StorageLevel.MEMORY_AND_DISK)
     kept, _ = material_report_lines(narrow, year, months, rules)
     numbered = number_report(kept, period_stamp(year, months[0]))
+    narrow.unpersist()
     images = dedupe_crosswalk(xref).select("invoice_no", *IMAGE_COLS)
     report = numbered.join(images, "invoice_no", "left").withColumns(
         {c: F.coalesce(F.col(c), F.lit("0")) for c in IMAGE_COLS}
