@@ -7,7 +7,6 @@ DataFrame-level building blocks live in ``ledger_audit.operators``.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from ledger_audit.operators.repeats import (
 )
 from ledger_audit.plans.report import DEFAULT_MONTHS, DEFAULT_YEAR, NARROW
 from ledger_audit.rules import DEFAULT_RULES, Rules
-from ledger_audit.sources.tables import read_ledger
+from ledger_audit.sources.tables import read_ledger, table_exists
 
 THRESHOLDS = (500, 1000, 2000, 5000, 10000, 50000)
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
@@ -170,23 +169,22 @@ def rebuild_changed_periods(spark: SparkSession, ledger: DataFrame, state_path:
 
     ``rebuild(months)`` gets the list of changed ``yyyy-MM`` months (None for
     undated lines).  The new cutoff -- the latest load time seen -- is written
-    to ``state_path`` only after ``rebuild`` returns, so a failed rebuild is
-    retried from the old cutoff on the next run.
+    to the small table at ``state_path`` only after ``rebuild`` returns, so a
+    failed rebuild is retried from the old cutoff on the next run.
     """
     cutoff = initial_cutoff
-    if os.path.exists(state_path):
-        with open(state_path) as fh:
-            cutoff = fh.read().strip() or initial_cutoff
+    if table_exists(spark, state_path):
+        row = spark.read.parquet(state_path).orderBy(F.col("recorded_at").desc()).first()
+        cutoff = row["cutoff"] if row else initial_cutoff
     changed = changed_periods(ledger, cutoff)
     summary = changed.agg(F.collect_list("month").alias("months"), F.max("last_loaded").alias("last")).first()
     if summary["last"] is None:
         return cutoff
     rebuild(list(summary["months"]))
     new_cutoff = summary["last"].isoformat(sep=" ")
-    tmp = f"{state_path}.tmp"
-    with open(tmp, "w") as fh:
-        fh.write(new_cutoff)
-    os.replace(tmp, state_path)
+    record = spark.createDataFrame([(new_cutoff, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+                                   "cutoff string, recorded_at timestamp_ntz")
+    record.write.mode("append").parquet(state_path)
     return new_cutoff
 
 

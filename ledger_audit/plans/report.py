@@ -207,6 +207,16 @@ def audit_report_by_month(ledger: DataFrame, year: int, months, rules: Rules = D
     return numbered.withColumn("filing_name", filing_name("seq_no", "is_first", stamp))
 
 
+def write_monthly_reports(reports: DataFrame, table_path: str) -> None:
+    """Write each month's report to its own ``period`` partition.
+
+    Dynamic partition overwrite replaces exactly the months present in
+    ``reports``; a rerun of one month leaves the others as they are.
+    """
+    (reports.repartitionByRange("period", "position").sortWithinPartitions("period", "position")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(table_path))
+
+
 def audit_report_by_month_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, months=DEFAULT_MONTHS,
                               rules: Rules = DEFAULT_RULES) -> DataFrame:
     ledger = read_ledger(spark, data_dir, NARROW)
