@@ -62,3 +62,10 @@ def year_month(ts: Column | str) -> Column:
     """``yyyy-MM`` of a timestamp, null for null."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.date_format(col, "yyyy-MM")
+
+
+def strip_timezone(df):
+    """Zone-aware timestamp columns as TIMESTAMP_NTZ with the same clock time in the
+    session time zone -- what spreadsheets and text exports can hold."""
+    casts = {name: F.col(name).cast("timestamp_ntz") for name, kind in df.dtypes if kind == "timestamp"}
+    return df.withColumns(casts) if casts else df

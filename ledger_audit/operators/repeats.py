@@ -33,6 +33,17 @@ def date_order_key(ts: str = "inv_ts", row_id: str = "row_id") -> Column:
     return F.struct(F.col(ts).isNull().alias("undated"), F.col(ts).alias("ts"), F.col(row_id).alias("row_id"))
 
 
+def present_keys(df: DataFrame, keys: tuple[str, ...] = REPEAT_KEYS) -> tuple[str, ...]:
+    """The repeat keys a ledger actually has; ``invoice_no`` is required.
+
+    Ledgers exported without vendor, property, category or amount columns are
+    still reported: the missing columns simply drop out of the keys.
+    """
+    if "invoice_no" not in df.columns:
+        raise ValueError("the ledger has no invoice number column (invoice_no)")
+    return tuple(k for k in keys if k in df.columns)
+
+
 def repeat_groups(lines: DataFrame, keys: tuple[str, ...] = REPEAT_KEYS, with_first: bool = True,
                   scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per repeat group: the keys, ``group_size`` and ``first_row_id``.

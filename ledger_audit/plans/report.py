@@ -39,7 +39,7 @@ from ledger_audit.functions.text import starts_with_any
 from ledger_audit.operators.crosswalk import IMAGE_COLS, dedupe_crosswalk
 from ledger_audit.operators.numbering import number_rows
 from ledger_audit.operators.period import check_period, in_period, period_slice
-from ledger_audit.operators.repeats import REPEAT_KEYS, flag_repeats, material_lines
+from ledger_audit.operators.repeats import REPEAT_KEYS, flag_repeats, material_lines, present_keys
 from ledger_audit.rules import DEFAULT_RULES, Rules
 from ledger_audit.sources.tables import CROSSWALK, LEDGER, read_ledger, read_table
 
@@ -51,23 +51,38 @@ DEFAULT_YEAR = 2024
 DEFAULT_MONTHS = (1, 2, 3)
 
 
-def report_order(ts: str = "inv_ts") -> list[Column]:
-    """Signed total descending, then the line keys, then date order; nulls last."""
-    return [
-        F.col("invoice_total").desc_nulls_last(),
-        F.col("vendor_name").asc_nulls_last(),
-        F.col("invoice_no").asc_nulls_last(),
-        F.col("property").asc_nulls_last(),
-        F.col("billing_cat").asc_nulls_last(),
-        F.col("gross_amt").desc_nulls_last(),
-        F.col(ts).asc_nulls_last(),
-        F.col("row_id").asc(),
-    ]
+# Line order: vendor, invoice, property and category ascending, amount descending.
+LINE_ORDER = (("vendor_name", "asc"), ("invoice_no", "asc"), ("property", "asc"), ("billing_cat", "asc"),
+              ("gross_amt", "desc"))
+
+
+def _ordered(spec, columns) -> list[Column]:
+    out = []
+    for name, how in spec:
+        if columns is None or name in columns:
+            out.append(F.col(name).desc_nulls_last() if how == "desc" else F.col(name).asc_nulls_last())
+    return out
+
+
+def date_order(ts: str = "inv_ts") -> list[Column]:
+    """Parsed date ascending, undated last, then row_id."""
+    return [F.col(ts).asc_nulls_last(), F.col("row_id").asc()]
+
+
+def line_order(columns=None) -> list[Column]:
+    """The line keys in report direction, then date order; keys a ledger lacks are skipped."""
+    return _ordered(LINE_ORDER, columns) + date_order()
+
+
+def report_order(ts: str = "inv_ts", columns=None) -> list[Column]:
+    """Signed total descending, then the line keys, then date order; nulls last.
+    With ``columns``, keys the ledger lacks are left out."""
+    return _ordered((("invoice_total", "desc"),), columns) + _ordered(LINE_ORDER, columns) + date_order(ts)
 
 
 def number_report(kept: DataFrame, stamp: str, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Positions, runs, sequence labels and filing names of kept report lines."""
-    numbered = number_rows(kept, report_order(), run_col="invoice_no", group_cols=group_cols)
+    numbered = number_rows(kept, report_order(columns=kept.columns), run_col="invoice_no", group_cols=group_cols)
     return numbered.withColumns({
         "seq_label": sequence_label("seq_no"),
         "filing_name": filing_name("seq_no", "is_first", stamp),
@@ -85,7 +100,16 @@ def material_report_lines(lines: DataFrame, year: int, months, rules: Rules = DE
     # Prefixes remove whole invoices, so they may go before totalling -- but only
     # after the slice, whose bounds and neighbours may be excluded lines.
     sliced = sliced.where(~starts_with_any("invoice_no", rules.excluded_prefixes))
-    flagged = flag_repeats(sliced, with_totals=True)
+    keys = present_keys(sliced)
+    if "gross_amt" not in keys:
+        # Without amounts there are no totals and no materiality cut: every line
+        # stays, null invoice numbers included, each null starting its own run.
+        return sliced.withColumns({
+            "first_amt": F.lit(None).cast("decimal(18,2)"),
+            "invoice_total": F.lit(None).cast("decimal(28,2)"),
+            "is_repeat": F.lit(False),
+        }), s.fallback
+    flagged = flag_repeats(sliced, keys, with_totals=True)
     return material_lines(flagged, rules), s.fallback
 
 
@@ -100,7 +124,8 @@ def audit_report(ledger: DataFrame, xref: DataFrame, year: int, months, rules: R
     year, months = check_period(year, months)
     # Kept while the slice is resolved, the repeats grouped and the lines
     # numbered; the numbered lines come from a checkpoint, so it is released after.
-    narrow = ledger.select(*NARROW, "inv_ts").persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = ledger.select(*[c for c in NARROW if c in ledger.columns], "inv_ts").persist(
+        StorageLevel.MEMORY_AND_DISK)
     kept, _ = material_report_lines(narrow, year, months, rules)
     numbered = number_report(kept, period_stamp(year, months[0]))
     narrow.unpersist()

@@ -143,3 +143,25 @@ def test_repartitioning_does_not_change_the_report(tables):
     again = sorted(audit_report(ledger.repartition(7, F.col("row_id")), xref.repartition(3), 2024, [1, 3],
                                 wide=False).collect(), key=lambda r: r.position)
     assert [r.asDict() for r in again] == [r.asDict() for r in base]
+
+
+def test_missing_key_columns_drop_out_of_the_keys(tables):
+    ledger, xref = tables
+    slim = ledger.drop("property", "billing_cat")
+    rows = sorted(audit_report(slim, xref, 2024, [1, 3], wide=False).collect(), key=lambda r: r.position)
+    base = run(tables, 2024, [1, 3])
+    assert [(r.row_id, r.seq_no, r.filing_name) for r in rows] == [(r.row_id, r.seq_no, r.filing_name) for r in base]
+
+
+def test_without_amounts_every_line_stays(tables):
+    ledger, xref = tables
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        rows = sorted(audit_report(ledger.drop("gross_amt"), xref, 2024, [1, 3], wide=False).collect(),
+                      key=lambda r: r.position)
+    assert {r.row_id for r in rows} == {2, 3, 4, 5, 6, 7, 8, 9, 12, 13, 14}
+    assert all(r.invoice_total is None for r in rows)
+    seqs = [r.seq_no for r in rows]
+    assert seqs[0] == 1 and all(b - a in (0, 1) for a, b in zip(seqs, seqs[1:]))
+    null_row = next(r for r in rows if r.invoice_no is None)
+    assert null_row.filing_name != "0"
