@@ -67,7 +67,10 @@ def tax_status_classifier(ledger: DataFrame, entries: DataFrame, rules: Rules =
     line, trimmed and lower-cased.
     """
     labels = current_status(entries).where(F.col("status").isin(list(TAX_STATUSES)))
-    data = line_features(ledger, rules).join(labels, "row_id")
+    # Every labelled line is scored; one missing from the ledger gets neutral features.
+    data = labels.join(line_features(ledger, rules), "row_id", "left").fillna(
+        "(none)", ["category", "billing_cat_type", "vendor_code"]).fillna(
+        0.0, ["log_amount", "credit", "log_invoice_total", "log_invoice_lines", "tax_paid"])
     train = data.where(F.col("row_id") % HOLD_OUT_MODULUS != 0)
     fitted = _status_pipeline().fit(train)
     classes = fitted.stages[-2].labels

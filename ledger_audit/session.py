@@ -33,6 +33,8 @@ def build_session(app_name: str = "ledger-audit", master: str | None = None, **c
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Checkpointed intermediate results are removed once nothing references them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming state (repeat groups, invoice sums) lives in RocksDB on local
         # disk, checkpointed with the query, instead of on the JVM heap.
         "spark.sql.streaming.stateStore.providerClass":
