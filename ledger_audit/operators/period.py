@@ -25,6 +25,8 @@ from ledger_audit.functions.dates import in_period
 from ledger_audit.rules import DEFAULT_RULES, Rules
 
 UNDATED = "~"
+# Partition value of undated lines in a ledger staged by month.
+STAGED_UNDATED = "undated"
 
 
 def check_period(year: int, months) -> tuple[int, list[int]]:
@@ -68,19 +70,26 @@ class Slice:
     before_ids: tuple[int, ...]
     after_ids: tuple[int, ...]
     empty: bool = False
+    months: tuple[str, ...] = ()
 
     @property
     def fallback(self) -> bool:
         return self.first_ts is None and not self.empty
 
-    def predicate(self) -> Column:
+    def predicate(self, month_col: str | None = None) -> Column:
+        """The slice as a filter.  With ``month_col`` (a ledger staged by month,
+        undated lines under ``'undated'``) it also names the months it needs, so
+        only those partitions are read."""
         if self.empty:
             return F.lit(False)
         if self.fallback:
             return F.lit(True)
         span = F.col("inv_ts").between(ts_literal(self.first_ts), ts_literal(self.last_ts))
         pads = list(self.before_ids) + list(self.after_ids)
-        return span | F.col("row_id").isin(pads) if pads else span
+        cond = span | F.col("row_id").isin(pads) if pads else span
+        if month_col and self.months:
+            cond = F.col(month_col).isin([STAGED_UNDATED if m == UNDATED else m for m in self.months]) & cond
+        return cond
 
     def pad_flag(self) -> Column:
         pads = list(self.before_ids) + list(self.after_ids)
@@ -98,7 +107,8 @@ def month_edges(lines: DataFrame) -> DataFrame:
         F.min(key).alias("first"), F.max(key).alias("last"), F.count(F.lit(1)).alias("lines"))
 
 
-def resolve_slice(lines: DataFrame, year: int, months, rules: Rules = DEFAULT_RULES) -> Slice:
+def resolve_slice(lines: DataFrame, year: int, months, rules: Rules = DEFAULT_RULES,
+                  edges: DataFrame | None = None) -> Slice:
     """Find the period's span and its neighbouring lines in one pass over the ledger.
 
     Every line of a calendar month in the period matches, so the first
@@ -110,7 +120,7 @@ def resolve_slice(lines: DataFrame, year: int, months, rules: Rules = DEFAULT_RU
     with two top-``pad`` scans.
     """
     year, months = check_period(year, months)
-    edges = {r["ym"]: r for r in month_edges(lines).collect()}
+    edges = {r["ym"]: r for r in (edges if edges is not None else month_edges(lines)).collect()}
     wanted = {f"{year:04d}-{m:02d}" for m in months}
     hit = sorted(ym for ym in edges if ym in wanted)
     if not hit:
@@ -122,7 +132,9 @@ def resolve_slice(lines: DataFrame, year: int, months, rules: Rules = DEFAULT_RU
     later = [ym for ym in edges if ym > hit[-1]]
     before = (edges[max(earlier)]["last"]["row_id"],) if earlier else ()
     after = (edges[min(later)]["first"]["row_id"],) if later else ()
-    return Slice(lo["ts"], hi["ts"], before, after)
+    span = [ym for ym in edges if hit[0] <= ym <= hit[-1]]
+    pad_months = ([max(earlier)] if earlier else []) + ([min(later)] if later else [])
+    return Slice(lo["ts"], hi["ts"], before, after, months=tuple(sorted(set(span + pad_months))))
 
 
 def _padded_slice(lines: DataFrame, first_ts, last_ts, pad: int) -> Slice:
@@ -141,7 +153,13 @@ def _padded_slice(lines: DataFrame, first_ts, last_ts, pad: int) -> Slice:
     return Slice(first_ts, last_ts, before_ids, after_ids)
 
 
-def period_slice(lines: DataFrame, year: int, months, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, Slice]:
-    """The lines a period report starts from, and the resolved slice."""
-    s = resolve_slice(lines, year, months, rules)
-    return lines.where(s.predicate()), s
+def period_slice(lines: DataFrame, year: int, months, rules: Rules = DEFAULT_RULES,
+                 edges: DataFrame | None = None, month_col: str | None = None) -> tuple[DataFrame, Slice]:
+    """The lines a period report starts from, and the resolved slice.
+
+    For a ledger staged by month, pass its stored ``edges`` (see
+    ``month_edges``) and its ``month_col``: the slice then needs no pass over
+    the ledger to resolve and reads only the months it covers.
+    """
+    s = resolve_slice(lines, year, months, rules, edges)
+    return lines.where(s.predicate(month_col)), s

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledger_audit.functions.dates import year_month
 from ledger_audit.functions.text import matched_prefix, starts_with_any, unicode_trim
 from ledger_audit.operators.numbering import number_rows
-from ledger_audit.operators.period import check_period, lines_in_period, period_bounds, period_slice
+from ledger_audit.operators.period import check_period, lines_in_period, month_edges, period_bounds, period_slice
 from ledger_audit.operators.repeats import (
     REPEAT_KEYS,
     TOTAL_TYPE,
@@ -28,6 +28,7 @@ from ledger_audit.rules import DEFAULT_RULES, Rules
 from ledger_audit.sources.tables import read_ledger, table_exists
 
 THRESHOLDS = (500, 1000, 2000, 5000, 10000, 50000)
+EDGES = "_month_edges"
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 
 
@@ -249,6 +250,31 @@ def write_staged_ledger(staged: DataFrame, path: str, months: list[str] | None =
     out = staged if months is None else staged.where(F.col("month").isin(months))
     (out.repartition("month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    # The first and last line of every month, beside the partitions: period jobs
+    # resolve their slice from this small table instead of a pass over the ledger.
+    edges = month_edges(spark_read_staged(out.sparkSession, path, months))
+    (edges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ym")
+     .parquet(f"{path.rstrip('/')}/{EDGES}"))
+
+
+def spark_read_staged(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
+    df = spark.read.parquet(path).withColumn("month", F.col("month").cast("string"))
+    return df if months is None else df.where(F.col("month").isin(months))
+
+
+def read_staged(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """A ledger staged by month and its month-edges table."""
+    edges = spark.read.parquet(f"{path.rstrip('/')}/{EDGES}").withColumn("ym", F.col("ym").cast("string"))
+    return spark_read_staged(spark, path), edges
+
+
+def audit_report_from_staged(spark: SparkSession, staged_path: str, xref: DataFrame, year: int, months,
+                             rules: Rules = DEFAULT_RULES, wide: bool = True) -> DataFrame:
+    """The period report over a ledger staged by month, reading only the months it needs."""
+    from ledger_audit.plans.report import audit_report
+
+    staged, edges = read_staged(spark, staged_path)
+    return audit_report(staged, xref, year, months, rules, wide=wide, edges=edges, month_col="month")
 
 
 def stage_ledger_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ from ledger_audit.functions.links import (
 from ledger_audit.functions.text import starts_with_any
 from ledger_audit.operators.crosswalk import IMAGE_COLS, dedupe_crosswalk
 from ledger_audit.operators.numbering import number_rows
-from ledger_audit.operators.period import check_period, in_period, period_slice
+from ledger_audit.operators.period import check_period, in_period, period_slice, resolve_slice
 from ledger_audit.operators.repeats import REPEAT_KEYS, flag_repeats, material_lines, present_keys
 from ledger_audit.rules import DEFAULT_RULES, Rules
 from ledger_audit.sources.tables import CROSSWALK, LEDGER, read_ledger, read_table
@@ -89,10 +89,11 @@ def number_report(kept: DataFrame, stamp: str, group_cols: tuple[str, ...] = ())
     })
 
 
-def material_report_lines(lines: DataFrame, year: int, months, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, bool]:
+def material_report_lines(lines: DataFrame, year: int, months, rules: Rules = DEFAULT_RULES,
+                          edges: DataFrame | None = None, month_col: str | None = None) -> tuple[DataFrame, bool]:
     """Kept lines of the period with ``first_amt`` and ``invoice_total``, and whether
     the period fell back to the whole ledger.  ``lines`` needs ``inv_ts``."""
-    sliced, s = period_slice(lines, year, months, rules)
+    sliced, s = period_slice(lines, year, months, rules, edges, month_col)
     if s.fallback:
         msg = f"no ledger line is dated in {year} months {list(months)}; reporting the whole ledger"
         warnings.warn(msg, stacklevel=2)
@@ -114,7 +115,7 @@ def material_report_lines(lines: DataFrame, year: int, months, rules: Rules = DE
 
 
 def audit_report(ledger: DataFrame, xref: DataFrame, year: int, months, rules: Rules = DEFAULT_RULES,
-                 wide: bool = True) -> DataFrame:
+                 wide: bool = True, edges: DataFrame | None = None, month_col: str | None = None) -> DataFrame:
     """The report for one period.
 
     ``ledger`` needs ``row_id``, the repeat keys and ``inv_ts``; with ``wide``
@@ -124,9 +125,13 @@ def audit_report(ledger: DataFrame, xref: DataFrame, year: int, months, rules: R
     year, months = check_period(year, months)
     # Kept while the slice is resolved, the repeats grouped and the lines
     # numbered; the numbered lines come from a checkpoint, so it is released after.
-    narrow = ledger.select(*[c for c in NARROW if c in ledger.columns], "inv_ts").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    kept, _ = material_report_lines(narrow, year, months, rules)
+    if month_col:
+        # A ledger staged by month: the stored month edges resolve the slice,
+        # and only the partitions of its months are read from here on.
+        ledger = ledger.where(resolve_slice(ledger, year, months, rules, edges).predicate(month_col)).drop(month_col)
+    keep = [c for c in NARROW if c in ledger.columns] + ["inv_ts"]
+    narrow = ledger.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    kept, _ = material_report_lines(narrow, year, months, rules, edges)
     numbered = number_report(kept, period_stamp(year, months[0]))
     narrow.unpersist()
     images = dedupe_crosswalk(xref).select("invoice_no", *IMAGE_COLS)

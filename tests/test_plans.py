@@ -41,3 +41,17 @@ def test_staged_months_prune_partitions(spark, sf0001, tmp_path):
     plan = physical(q)
     assert "PartitionFilters: [" in plan and "month" in plan and "IN (2024-01,2024-02)" in plan
     assert "ReadSchema: struct<row_id:bigint,gross_amt:decimal(18,2)>" in plan
+
+
+def test_report_from_staged_ledger_reads_only_its_months(spark, sf001, tmp_path):
+    from ledger_audit.plans.ledger import audit_report_from_staged
+    from ledger_audit.sources.tables import read_table
+
+    path = str(tmp_path / "staged")
+    ledger.write_staged_ledger(ledger.stage_ledger(read_ledger(spark, sf001)), path)
+    xref = read_table(spark, sf001, "invoice_images")
+    got = audit_report_from_staged(spark, path, xref, 2024, [1, 2, 3], wide=False).select(*report.REPORT_COLUMNS)
+    want = report.audit_report_job(spark, sf001)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    plan = physical(audit_report_from_staged(spark, path, xref, 2024, [1, 2, 3], wide=True))
+    assert "PartitionFilters: [" in plan and "2024-01" in plan and "2023-12" in plan
