@@ -72,16 +72,23 @@ def _batch(pdf: pd.DataFrame, run_col: str | None, carry: dict | None) -> dict:
         return out
     raw = pdf[run_col]
     notna = raw.notna().to_numpy()
-    text = np.array([str(v) if ok else None for v, ok in zip(raw.to_numpy(), notna)], dtype=object)
+    text = (raw if raw.dtype == object else raw.astype(str)).to_numpy(dtype=object).copy()
+    text[~notna] = None
     prev = np.empty(n, dtype=object)
     prev[1:] = text[:-1]
     prev[new_seg] = None
+    prev_ok = np.zeros(n, dtype=bool)
+    prev_ok[1:] = notna[:-1]
+    prev_ok[new_seg] = False
     has_prev = ~new_seg
     if continues:
         prev[0] = None if carry["last_null"] else carry["last"]
+        prev_ok[0] = not carry["last_null"]
         has_prev[0] = True
-    prev_ok = np.array([p is not None for p in prev], dtype=bool)
-    starts = ~(has_prev & notna & prev_ok & (text == prev))
+    both = has_prev & notna & prev_ok
+    same = np.zeros(n, dtype=bool)
+    same[both] = text[both] == prev[both]
+    starts = ~same
     seq = pd.Series(starts.astype(np.int64)).groupby(seg).cumsum().to_numpy()
     if continues:
         seq = seq + np.where(seg == 0, carry["seq"], 0)
@@ -205,7 +212,9 @@ def number_rows(df: DataFrame, order: list[Column], run_col: str | None = None,
     keyed.unpersist()
     tagged = ordered.withColumn(_PID, F.spark_partition_id())
 
-    summary = [r.asDict() for r in tagged.mapInPandas(_summarise(run_col), _SUMMARY_SCHEMA).collect()]
+    # Pass one needs only the partition id, the group and the run value.
+    slim = tagged.select(_PID, _GRP, *([run_col] if run_col else []))
+    summary = [r.asDict() for r in slim.mapInPandas(_summarise(run_col), _SUMMARY_SCHEMA).collect()]
     carries = _carries(summary, run_col is not None)
 
     extra = [T.StructField(position, T.LongType(), False)]
