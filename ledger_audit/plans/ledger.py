@@ -248,7 +248,9 @@ def write_staged_ledger(staged: DataFrame, path: str, months: list[str] | None =
     overwrite), so a reload touches only months whose lines changed.
     """
     out = staged if months is None else staged.where(F.col("month").isin(months))
-    (out.repartition("month").write.mode("overwrite")
+    # Range partitioning on (month, row_id): a large month is written by several
+    # tasks, and most tasks hold one month, so files stay few and large.
+    (out.repartitionByRange("month", "row_id").sortWithinPartitions("month", "row_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
     # The first and last line of every month, beside the partitions: period jobs
     # resolve their slice from this small table instead of a pass over the ledger.
