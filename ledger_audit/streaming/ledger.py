@@ -30,6 +30,7 @@ from ledger_audit.streaming.common import (
     event_time,
     read_keyed,
     read_stream,
+    run_all_until_caught_up,
     run_until_caught_up,
     upsert_by_key,
 )
@@ -90,6 +91,7 @@ def material_invoices(spark: SparkSession, source_dir: str, work_dir: str, rules
     totals = lines.dropDuplicates(list(REPEAT_KEYS)).groupBy("invoice_no").agg(
         F.sum("gross_amt").cast(TOTAL_TYPE).alias("gross"))
     loads = lines.groupBy("invoice_no").agg(F.max("loaded_at").alias("last_loaded"))
+    writers = []
     for name, agg in (("totals", totals), ("loads", loads)):
         path = os.path.join(work_dir, name)
 
@@ -97,9 +99,9 @@ def material_invoices(spark: SparkSession, source_dir: str, work_dir: str, rules
             upsert_by_key(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["invoice_no"],
                           ["batch_id"], buckets)
 
-        writer = (agg.writeStream.outputMode("update").foreachBatch(merge)
-                  .option("checkpointLocation", os.path.join(work_dir, f"checkpoint-{name}")))
-        run_until_caught_up(writer)
+        writers.append(agg.writeStream.outputMode("update").foreachBatch(merge)
+                       .option("checkpointLocation", os.path.join(work_dir, f"checkpoint-{name}")))
+    run_all_until_caught_up(writers)
     return work_dir
 
 
