@@ -48,12 +48,8 @@ def read_ledger(spark: SparkSession, data_dir: str, columns: list[str] | None =
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path`` (any file system)."""
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as err:
-        text = str(err)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-            return False
-        raise
+    """Whether a table folder exists at ``path``, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
