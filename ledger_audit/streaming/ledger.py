@@ -35,15 +35,20 @@ from ledger_audit.streaming.common import (
     upsert_by_key,
 )
 
-# How long a re-delivered line is still recognised by its row_id.
-REDELIVERY_WINDOW = "400 days"
+# How long (in load time) a re-delivered line is still recognised by its row_id.
+# The de-duplication state holds the row ids of this window, so it bounds the
+# state; anything older than the watermark is treated as late and dropped,
+# which for a re-sent file is exactly right.  Lines arrive in load order, so a
+# new line is never that far behind.
+REDELIVERY_WINDOW = "30 days"
 
 
 def _work(spark: SparkSession, work_dir: str | None, name: str) -> str:
     return work_dir or work_path(spark, name)
 
 
-def ingest(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None) -> str:
+def ingest(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
+           redelivery_window: str = REDELIVERY_WINDOW) -> str:
     """Append ledger lines to the ledger table at ``{work_dir}/table`` exactly once.
 
     The file sink commits each micro-batch atomically in its metadata log, and
@@ -52,7 +57,7 @@ def ingest(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_tr
     """
     lines = read_stream(spark, source_dir, LEDGER, max_files_per_trigger)
     deduped = (lines.withColumn("event_time", event_time("loaded_at"))
-               .withWatermark("event_time", REDELIVERY_WINDOW)
+               .withWatermark("event_time", redelivery_window)
                .dropDuplicatesWithinWatermark(["row_id"])
                .drop("event_time"))
     writer = (deduped.writeStream.format("parquet")
@@ -125,7 +130,7 @@ def stream_material_invoices_job(spark: SparkSession, data_dir: str, work_dir: s
 
 
 def late_line_alerts(spark: SparkSession, source_dir: str, work_dir: str, days: int = 90,
-                     max_files_per_trigger: int | None = None) -> str:
+                     max_files_per_trigger: int | None = None, redelivery_window: str = REDELIVERY_WINDOW) -> str:
     """Alert on dated lines loaded more than ``days`` x 24 hours after their invoice date."""
     lines = read_stream(spark, source_dir, LEDGER, max_files_per_trigger)
     parsed = lines.withColumn("inv_ts", parse_invoice_date("inv_date"))
@@ -134,7 +139,7 @@ def late_line_alerts(spark: SparkSession, source_dir: str, work_dir: str, days:
         & (F.col("loaded_at") > F.col("inv_ts") + F.make_dt_interval(F.lit(days)))
     )
     alerts = (late.withColumn("event_time", event_time("loaded_at"))
-              .withWatermark("event_time", REDELIVERY_WINDOW)
+              .withWatermark("event_time", redelivery_window)
               .dropDuplicatesWithinWatermark(["row_id"])
               .select("row_id", "invoice_no", "inv_ts", "loaded_at"))
     table = os.path.join(work_dir, "alerts")
