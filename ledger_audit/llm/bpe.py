@@ -31,6 +31,8 @@ from ledger_audit.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 MOST_KEPT_WORDS = 1_000_000
+WORDS_AT_ONCE = 1 << 17
+IDS_AT_ONCE = 1 << 20
 NO_RANK = np.iinfo(np.int64).max
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
@@ -200,12 +202,15 @@ class WordTable:
             sizes.append(words.counts)
             at, data = at[numbers >= before], part.data.tobytes()
             new += [data[s:e].decode() for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]
-        if new:
-            self._learn(new)
-        words = np.concatenate([np.zeros(0, np.int32), *found])
-        counts = self.counts[words]
-        edges = np.concatenate(([0], np.cumsum(counts)))[np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64)]
-        return pa.ListArray.from_arrays(edges.astype(np.int32), _gather(self.ids, self.starts[words], counts))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[at : at + WORDS_AT_ONCE])
+        out = [pa.array([], pa.list_(pa.int32()))]
+        for words, per_text in zip(found, sizes, strict=True):
+            counts = self.counts[words]
+            edges = np.concatenate(([0], np.cumsum(counts)))[np.concatenate(([0], np.cumsum(per_text)))]
+            ids = _gather(self.ids, self.starts[words], counts)
+            out.append(pa.ListArray.from_arrays(edges.astype(np.int32), ids))
+        return pa.concat_arrays(out)
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -242,9 +247,15 @@ class Tokenizer:
         def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens = pa.array(Merges(file.value).tokens)
             for batch in batches:
-                batch = pc.fill_null(batch, []) if batch.null_count else batch
-                words = pa.ListArray.from_arrays(batch.offsets, tokens.take(batch.values))
-                yield pc.binary_join(words, " ")
+                out, at = [pa.array([], pa.string())], 0
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy())
+                while at < len(batch):
+                    to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + IDS_AT_ONCE, "right")))
+                    some = batch.slice(at, to - at)
+                    edges = np.append(0, ends[at:to] - (ends[at - 1] if at else 0)).astype(np.int32)
+                    out.append(pc.binary_join(pa.ListArray.from_arrays(edges, tokens.take(some.flatten())), " "))
+                    at = to
+                yield pa.concat_arrays(out)
 
         return texts(ids)
 
