@@ -1,11 +1,11 @@
-"""Connected components of a graph given as edges, by min-label propagation.
-
-Every node starts with its own id as label.  Each round, every edge carries
-the smaller label of its ends to the other end, and each node keeps the
-smallest label it sees -- two aggregations with map-side combine, so a node
-with millions of edges costs partial aggregates, not one task.  Labels are
-checkpointed every round, which cuts the lineage of the loop and lets a lost
-executor recompute only the last round.  The loop stops when no label moved.
+"""Connected components of a graph given as edges, by alternating stars.
+
+Each round ties every node's larger neighbours to its smallest one, then its smaller
+neighbours likewise.  Chains shorten by a factor each round, so a chain of a thousand
+nodes takes a few rounds, not a thousand.  Only aggregations with map-side combine and
+joins on the node are used: a node with millions of edges costs partial aggregates, and
+its join partition can be split.  Edges are checkpointed every round, which cuts the
+loop's lineage and lets a lost executor repeat only the last round.
 """
 
 from __future__ import annotations
@@ -16,23 +16,32 @@ from pyspark.sql import functions as F
 from ledger_audit.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` with ``root``, the smallest of ``src`` and all its ``dst``."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    return edges.join(smallest, "src").select("src", "dst", F.least("src", "least").alias("root"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(id)``, ``edges(src, dst)`` (undirected) -> ``(id, component)`` where
-    ``component`` is the smallest id of the node's component."""
+    ``component`` is the smallest id of the node's component.
+
+    Runs until the edges no longer change: then each points at its component's smallest node.
+    """
     checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        sent = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
-            F.min("label").alias("seen")
-        )
-        updated = labels.join(sent, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("seen"), F.col("label"))).alias("label"),
-            (F.col("seen") < F.col("label")).alias("moved"),
-        ).checkpoint(eager=True)
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select("id", "label")
-        if moved == 0:
+    edges = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint())
+    state = None
+    while True:
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if now == state:
             break
-    return labels.withColumnRenamed("label", "component")
+        state = now
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        larger = _with_smallest(both).where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+        starred = _with_smallest(larger.distinct())
+        edges = (starred.select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+                 .unionByName(starred.select("src", F.col("root").alias("dst")))
+                 .where(F.col("src") != F.col("dst")).distinct().checkpoint())
+    return nodes.select("id").distinct().join(edges, F.col("id") == F.col("src"), "left").select(
+        "id", F.coalesce("dst", "id").alias("component"))
