@@ -23,7 +23,7 @@ from ledger_audit.llm.text_arrays import slices
 from ledger_audit.session import ship_package
 from ledger_audit.sources.tables import read_table
 
-WINDOW_WORDS = 20
+WINDOW_WORDS = 12
 FRAGMENT = 5
 LEVEL = 12
 ORDINARY_BYTES, TOXIC_BYTES = 32_768, 8_192
