@@ -30,8 +30,8 @@ from ledger_audit.session import ship_package
 from ledger_audit.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-MOST_KEPT_WORDS = 1_000_000
-WORDS_AT_ONCE = 1 << 17
+MOST_KEPT_WORDS = 250_000
+WORDS_AT_ONCE = 1 << 16
 IDS_AT_ONCE = 1 << 20
 NO_RANK = np.iinfo(np.int64).max
 

@@ -54,7 +54,7 @@ def build_tree(page: str) -> Node:
     """Tree of a page; unknown and unmatched end tags are ignored, open elements end with the page."""
     root = Node("html")
     stack, depth = [root], {"html": 1}
-    raw_end = 0
+    at = 0
 
     def close(until: int) -> None:
         while len(stack) > until:
@@ -70,10 +70,8 @@ def build_tree(page: str) -> Node:
                     if not any(depth.get(t) for t in tags):
                         return
 
-    for part in _PARTS.finditer(page):
-        if part.start() < raw_end:
-            continue
-        tag = part[2]
+    while part := _PARTS.match(page, at):
+        at, tag = part.end(), part[2]
         if tag is None:
             text = part[0]
             if not text.startswith(("<!", "<?")):
@@ -86,7 +84,7 @@ def build_tree(page: str) -> Node:
             elif tag == "br":
                 stack[-1].children.append(Node("br"))
             continue
-        if tag in ("html",):
+        if tag == "html":
             continue
         if tag in CLOSE_PARAGRAPH and depth.get("p"):
             end_open({"p"}, {"button", "td", "th", "table"})
@@ -97,11 +95,11 @@ def build_tree(page: str) -> Node:
         node = Node(tag, _is_hidden(tag, part[3]))
         stack[-1].children.append(node)
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\b", re.I).search(page, part.end())
-            raw_end = end.start() if end else len(page)
+            end = re.compile(rf"</{re.escape(tag)}\b", re.I).search(page, at)
+            at = end.start() if end else len(page)
             if tag == "textarea":
-                node.children.append(html.unescape(page[part.end() : raw_end]))
-        if tag not in VOID and not (tag in RAW and raw_end == len(page)):
+                node.children.append(html.unescape(page[part.end() : at]))
+        if tag not in VOID:
             stack.append(node)
             depth[tag] = depth.get(tag, 0) + 1
     return root
@@ -163,7 +161,8 @@ def render(root: Node) -> str:
             out.write(node, exact)
             continue
         tag = node.tag
-        gap = 2 if tag in APART and not (tag in ("ul", "ol") and lists) else 1
+        nested = tag in ("ul", "ol") and len(lists) > (0 if enter else 1)
+        gap = 2 if tag in APART and not nested else 1
         if enter:
             if node.hidden:
                 continue

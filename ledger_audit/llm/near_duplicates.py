@@ -10,7 +10,8 @@ fill k coordinates however long the document is: the longer, the earlier darts s
 Signatures are cut into bands.  Documents that share a band are compared run by run, so
 every link is exact.  Copies are represented by one document.  Within a band's bucket all
 are first compared with one head; what is then still unconnected is compared with every
-document of the other components, and nothing else is.
+document of the other components, and nothing else is.  Large buckets do that block by
+block within tasks, so that no row is made per pair.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ RUN_WORDS = 5
 BANDS, BAND_ROWS = 24, 6
 COORDINATES = BANDS * BAND_ROWS
 SIMILARITY = 0.8
+PAIRED_BUCKET = 32
+BLOCK_TEXTS = 128
 
 
 def strips(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +144,49 @@ def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             .where(F.col("alike") >= least).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint())
 
 
+def _linked_sets(left: pa.Array, right: pa.Array, least: float) -> np.ndarray:
+    """Which texts of two lists are similar, as a matrix."""
+    (one, x), (two, y) = strips(left), strips(right)
+    both = np.intersect1d(x, y)
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(both), 1 << 14):
+        some, sides = both[start : start + (1 << 14)], []
+        for owner, keys, count in ((one, x, len(left)), (two, y, len(right))):
+            at = np.minimum(np.searchsorted(some, keys), len(some) - 1)
+            hit = some[at] == keys
+            side = np.zeros((count, len(some)), np.float32)
+            side[owner[hit], at[hit]] = 1
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    total = np.bincount(one, minlength=len(left))[:, None] + np.bincount(two, minlength=len(right)) - shared
+    return shared >= least * np.maximum(total, 1)
+
+
+def _links_in_blocks(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """One link for each two components of a bucket of ``members(bucket, id, component, n)`` that have any."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column(0), batch.column(1), strict=True):
+                x, y = left.values, right.values
+                a, b = x.field("component").to_numpy(), y.field("component").to_numpy()
+                if a.min() == a.max() == b.min() == b.max():
+                    continue
+                i, j = np.nonzero(_linked_sets(x.field("text"), y.field("text"), least) & (a[:, None] != b))
+                first = np.unique(np.stack((a[i], b[j])), axis=1, return_index=True)[1] if len(i) else i
+                yield pa.RecordBatch.from_arrays([x.field("id").take(pa.array(i[first])), y.field("id").take(pa.array(j[first]))],
+                                                 ["src", "dst"])
+
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_TEXTS))
+    blocks = (members.join(texts, "id").groupBy("bucket", block.alias("block"))
+              .agg(F.collect_list(F.struct("id", "component", "text")).alias("texts")))
+    x, y = blocks.alias("x"), blocks.alias("y")
+    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.block") <= F.col("y.block")))
+    kind = members.schema["id"].dataType.simpleString()
+    return pairs.select(F.col("x.texts").alias("x"), F.col("y.texts").alias("y")).mapInArrow(
+        compare, f"src {kind}, dst {kind}").checkpoint()
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``docs(doc_id, text)`` -> ``(doc_id, class_id, kept)``: documents linked by similar texts share a class.
 
@@ -168,14 +214,16 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     links = _links(first, texts, least)
     found = connected_components(members.select("id"), links).checkpoint()
     placed = members.join(found, "id").select("bucket", "id", "component", "head")
-    split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where(F.col("low") != F.col("high")).select("bucket"))
+    split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+             .where(F.col("low") != F.col("high")).select("bucket", "n"))
     apart = placed.join(split, "bucket").checkpoint()
-    one, two = apart.alias("x"), apart.alias("y")
+    few = apart.where(F.col("n") <= PAIRED_BUCKET)
+    one, two = few.alias("x"), few.alias("y")
     rest = (one.join(two, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")))
             .where((F.col("x.id") != F.col("x.head")) & (F.col("y.id") != F.col("x.head")))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    links = links.unionByName(_links(rest, texts, least))
+    links = links.unionByName(_links(rest, texts, least)).unionByName(
+        _links_in_blocks(apart.where(F.col("n") > PAIRED_BUCKET), texts, least))
     classes = connected_components(heads.select("id"), links)
 
     of_copies = with_words.select("doc_id", "copy").join(heads.select("copy", "id"), "copy").join(classes, "id")

@@ -5,7 +5,7 @@ strings.  Every string that looks like a key at all is a candidate; a small
 convolutional network reads it with the text around it.  It learns from the
 patterns' own findings, half of them with the text before them blanked, so that it
 knows a secret by its letters where no name announces it.  Its threshold is the
-highest that keeps the wanted recall on findings it has not seen.
+highest, up to 0.9, that keeps the wanted recall on findings it has not seen.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=@-])[A-Za-z0-9+/_.=-]{16,}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.-]{16,}={0,2}")
 
 BEFORE, INSIDE, AFTER = 24, 40, 8
 WIDTH = BEFORE + INSIDE + AFTER
@@ -120,13 +120,13 @@ class CharacterNetwork:
                 self.offset -= rate * error.sum()
 
     def calibrate(self, windows: list[str], labels: np.ndarray, recall: float) -> None:
-        """Scale scores to frequencies, then take the highest threshold that keeps ``recall``, 0.5 at least."""
+        """Scale scores to frequencies, then take the highest threshold from 0.5 to 0.9 that keeps ``recall``."""
         raw = np.concatenate([self._forward(_codes(windows[i : i + 512]))[-1] for i in range(0, len(windows), 512)])
         slopes = np.geomspace(0.05, 5, 40)
         loss = [np.logaddexp(0, np.where(labels > 0, -1, 1) * s * raw).mean() for s in slopes]
         self.slope = float(slopes[int(np.argmin(loss))])
         kept = np.quantile(self.score(windows)[labels > 0], 1 - recall, method="lower")
-        self.threshold = max(0.5, float(kept))
+        self.threshold = float(np.clip(kept, 0.5, 0.9))
 
 
 def learn_secrets(docs: DataFrame, most_examples: int = 4000, recall: float = 0.98) -> CharacterNetwork:
