@@ -1,36 +1 @@
 """Column builders: pure ``Column -> Column`` expressions, evaluated in the JVM."""
-
-from ledger_audit.functions.amounts import parse_cell_amount, parse_typed_amount
-from ledger_audit.functions.dates import in_period, parse_invoice_date, year_month
-from ledger_audit.functions.links import (
-    QuarterContext,
-    filing_name,
-    hyperlink,
-    link_columns,
-    period_label,
-    period_stamp,
-    quarter_context,
-    sequence_label,
-)
-from ledger_audit.functions.text import image_or_zero, is_blank, is_reference, loose_key, starts_with_any
-
-__all__ = [
-    "QuarterContext",
-    "filing_name",
-    "hyperlink",
-    "image_or_zero",
-    "in_period",
-    "is_blank",
-    "is_reference",
-    "link_columns",
-    "loose_key",
-    "parse_cell_amount",
-    "parse_invoice_date",
-    "parse_typed_amount",
-    "period_label",
-    "period_stamp",
-    "quarter_context",
-    "sequence_label",
-    "starts_with_any",
-    "year_month",
-]

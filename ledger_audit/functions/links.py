@@ -16,37 +16,41 @@ from pyspark.sql import functions as F
 from ledger_audit.rules import DEFAULT_RULES, Rules
 
 
+def quarter_folder(day: Column) -> Column:
+    """Store folder of the quarter that ``day`` lies in."""
+    return F.date_format(day, "yyyy 'Q'q 'Invoices'")
+
+
 @dataclass(frozen=True)
 class QuarterContext:
-    """The quarter of the first typed month and the quarter after it."""
+    """The quarter of the first typed month and the quarter after it, counted from year 0."""
+
+    number: int
+
+    @property
+    def quarter(self) -> int:
+        return self.number % 4 + 1
 
-    year: int
-    quarter: int
-    next_year: int
-    next_quarter: int
+    @property
+    def next_quarter(self) -> int:
+        return (self.number + 1) % 4 + 1
 
     @property
     def current_folder(self) -> str:
-        return f"{self.year} Q{self.quarter} Invoices"
+        return f"{self.number // 4} Q{self.quarter} Invoices"
 
     @property
     def next_folder(self) -> str:
-        return f"{self.next_year} Q{self.next_quarter} Invoices"
+        return f"{(self.number + 1) // 4} Q{self.next_quarter} Invoices"
 
 
 def quarter_context(year: int, first_month: int) -> QuarterContext:
-    q = (int(first_month) - 1) // 3 + 1
-    nq = q % 4 + 1
-    ny = int(year) if nq > 1 else int(year) + 1
-    return QuarterContext(int(year), q, ny, nq)
-
-
-def period_stamp(year: int | str, first_month: int) -> str:
-    """``yyMM`` stamp of filing names: last two digits of a four-character year
-    (else the year as given) and the two-digit first month."""
-    y = str(year)
-    yy = y[-2:] if len(y) == 4 else y
-    return f"{yy}{int(first_month):02d}"
+    return QuarterContext((12 * int(year) + int(first_month) - 1) // 3)
+
+
+def period_stamp(year: int, first_month: int) -> str:
+    """``yyMM`` stamp of filing names: the period label without its century."""
+    return period_label(year, first_month)[2:]
 
 
 def period_label(year: int, first_month: int) -> str:

@@ -89,8 +89,8 @@ def tax_status_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _category_tokens() -> F.Column:
-    words = F.split(F.lower(F.coalesce(F.col("line_desc"), F.lit(""))), r"[^a-z0-9]+")
-    words = F.filter(words, lambda w: F.length(w) > 1)
+    words = F.split(F.lower(F.coalesce(F.col("line_desc"), F.lit(""))), r"[^\p{L}\p{N}]+")
+    words = F.filter(words, lambda w: w != "")
     extra = F.array(
         F.concat(F.lit("vendor="), F.coalesce(F.col("vendor_code"), F.lit("none"))),
         F.concat(F.lit("property="), F.coalesce(F.col("property"), F.lit("none"))),

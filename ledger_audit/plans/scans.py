@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.dates import year_month
-from ledger_audit.functions.links import link_columns, quarter_context
+from ledger_audit.functions.links import link_columns, quarter_context, quarter_folder
 from ledger_audit.functions.text import is_blank, is_reference, starts_with_any
 from ledger_audit.operators.crosswalk import IMAGE_COLS, attach_images, dedupe_crosswalk, near_matches, orphan_entries
 from ledger_audit.operators.repeats import REPEAT_KEYS, invoice_totals
@@ -75,10 +75,6 @@ def image_link_matrix_job(spark: SparkSession, data_dir: str, year: int = 2024,
     return image_link_matrix(read_table(spark, data_dir, CROSSWALK), year, first_month, rules)
 
 
-def _quarter_folder(y, q):
-    return F.concat(y.cast("string"), F.lit(" Q"), q.cast("string"), F.lit(" Invoices"))
-
-
 def broken_image_links_job(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Scan references missing from the store folders their links point to.
 
@@ -96,11 +92,8 @@ def broken_image_links_job(spark: SparkSession, data_dir: str, rules: Rules = DE
     refs = (first.join(xref, "invoice_no")
             .select("invoice_no", "t", F.inline(slots))
             .where(is_reference("image")))
-    y, q = F.year("t"), F.quarter("t")
-    ny = F.when(q == 4, y + 1).otherwise(y)
-    nq = F.when(q == 4, F.lit(1)).otherwise(q + 1)
     cands = refs.select("invoice_no", "slot", "image",
-                        F.explode(F.array(_quarter_folder(y, q), _quarter_folder(ny, nq))).alias("folder"))
+                        F.explode(F.array(quarter_folder(F.col("t")), quarter_folder(F.add_months("t", 3)))).alias("folder"))
     roots = list(rules.roots)
     store = (read_table(spark, data_dir, IMAGE_STORE, ["root", "folder", "file_name"])
              .where(F.col("root").isin(roots)).distinct())

@@ -296,13 +296,14 @@ def loose_name(s: pd.Series) -> pd.Series:
     return s.map(key)
 
 
-def vendor_name_clusters(lines: DataFrame, min_fuzzy_length: int = 6) -> DataFrame:
+def vendor_name_clusters(lines: DataFrame, telling_length: int = 6) -> DataFrame:
     """Cluster vendor-name spellings that differ by accents, punctuation, case,
     spacing or one typo.
 
     Spellings with the same loose key (accents, punctuation and spacing
-    dropped, upper case) are one cluster.  Keys of at least
-    ``min_fuzzy_length`` characters are also linked when one edit apart: every
+    dropped, upper case) are one cluster; names without letters or digits stand
+    for themselves.  Keys one edit apart are linked too if both have
+    ``telling_length`` characters, or if one vendor code bills under both: every
     key is expanded to its one-character deletions and keys sharing an
     expansion are joined -- an equi-join, so only true near neighbours are ever
     compared -- then checked with ``levenshtein``.  Clusters are the connected
@@ -312,16 +313,22 @@ def vendor_name_clusters(lines: DataFrame, min_fuzzy_length: int = 6) -> DataFra
     ship_package(lines.sparkSession)
     spellings = lines.where(F.col("vendor_name").isNotNull()).groupBy("vendor_name").agg(
         F.count(F.lit(1)).alias("c"))
-    keyed = spellings.withColumn("k", loose_name("vendor_name")).where(F.col("k") != "").checkpoint(eager=True)
+    keyed = spellings.withColumn(
+        "k", F.coalesce(F.nullif(loose_name("vendor_name"), F.lit("")), "vendor_name")).checkpoint(eager=True)
     keys = keyed.select("k").distinct()
-    fuzzy = keys.where(F.length("k") >= min_fuzzy_length)
     # The key itself (i = 0) and the key without its i-th character (i = 1..n).
     deletions = F.expr("transform(sequence(0, length(k)), i -> IF(i = 0, k, concat(substr(k, 1, i - 1), substr(k, i + 1))))")
-    variants = fuzzy.select("k", F.explode(deletions).alias("v")).distinct()
+    variants = keys.select("k", F.explode(deletions).alias("v")).distinct()
     a = variants.select(F.col("k").alias("src"), "v")
     b = variants.select(F.col("k").alias("dst"), "v")
-    edges = a.join(b, "v").where((F.col("src") < F.col("dst")) & (F.levenshtein("src", "dst") <= 1)).select(
-        "src", "dst").distinct()
+    near = a.join(b, "v").where((F.col("src") < F.col("dst")) & (F.levenshtein("src", "dst") <= 1)).select(
+        "src", "dst").distinct().checkpoint(eager=True)
+    telling = F.least(F.length("src"), F.length("dst")) >= telling_length
+    codes = lines.where(F.col("vendor_code").isNotNull()).select("vendor_name", "vendor_code").distinct().join(
+        keyed, "vendor_name").select("k", "vendor_code").distinct()
+    same_code = (near.where(~telling).join(codes.withColumnRenamed("k", "src"), "src")
+                 .join(codes.withColumnRenamed("k", "dst"), ["dst", "vendor_code"]).select("src", "dst"))
+    edges = near.where(telling).unionByName(same_code)
     comps = connected_components(keys.select(F.col("k").alias("id")), edges)
     members = keyed.join(comps.withColumnRenamed("id", "k"), "k")
     per = members.groupBy("component").agg(
@@ -334,4 +341,4 @@ def vendor_name_clusters(lines: DataFrame, min_fuzzy_length: int = 6) -> DataFra
 
 
 def vendor_name_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vendor_name_clusters(read_ledger(spark, data_dir, ["vendor_name"], with_dates=False))
+    return vendor_name_clusters(read_ledger(spark, data_dir, ["vendor_name", "vendor_code"], with_dates=False))

@@ -1,7 +1,7 @@
 """Streaming jobs over ledger lines as they load.
 
-* ``ingest``: lines into the ledger table exactly once (file sink with its
-  commit log, plus de-duplication of re-delivered lines by ``row_id``);
+* ``ingest``: lines into the ledger table exactly once; lines sent again are
+  recognised by ``row_id`` among the stored ones of their load day;
 * ``material_invoices``: invoice totals and material flags kept current, late
   lines included, with repeat groups de-duplicated in the state store;
 * ``late_line_alerts``: lines loaded more than 90 days after their invoice
@@ -16,6 +16,7 @@ checkpoint and sink, and returns the sink's content once caught up.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,9 @@ from ledger_audit.functions.dates import parse_invoice_date
 from ledger_audit.functions.text import starts_with_any
 from ledger_audit.operators.repeats import REPEAT_KEYS, TOTAL_TYPE
 from ledger_audit.rules import DEFAULT_RULES, Rules
-from ledger_audit.session import work_path
-from ledger_audit.sources.tables import LEDGER
+from ledger_audit.session import checkpoint_dir, work_path
+from ledger_audit.sources.tables import LEDGER, table_exists
 from ledger_audit.streaming.common import (
-    event_time,
     read_keyed,
     read_stream,
     run_all_until_caught_up,
@@ -35,35 +35,41 @@ from ledger_audit.streaming.common import (
     upsert_by_key,
 )
 
-# How long (in load time) a re-delivered line is still recognised by its row_id.
-# The de-duplication state holds the row ids of this window, so it bounds the
-# state; anything older than the watermark is treated as late and dropped,
-# which for a re-sent file is exactly right.  Lines arrive in load order, so a
-# new line is never that far behind.
-REDELIVERY_WINDOW = "30 days"
+ALERT_COLUMNS = ("row_id", "invoice_no", "inv_ts", "loaded_at")
 
 
 def _work(spark: SparkSession, work_dir: str | None, name: str) -> str:
     return work_dir or work_path(spark, name)
 
 
-def ingest(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
-           redelivery_window: str = REDELIVERY_WINDOW) -> str:
-    """Append ledger lines to the ledger table at ``{work_dir}/table`` exactly once.
+def _append_new_lines(table: str) -> Callable[[DataFrame, int], None]:
+    """Sink that appends the lines of a batch that ``table`` doesn't hold yet.
 
-    The file sink commits each micro-batch atomically in its metadata log, and
-    lines delivered again (a file dropped twice) are removed by row_id within
-    the re-delivery window; the state for that is bounded by the watermark.
+    A line sent again has the load time it had at first, so a batch is compared with
+    the stored lines of its own load days only.  Each batch has partitions of its own;
+    a repeated batch writes the same ones again.
     """
-    lines = read_stream(spark, source_dir, LEDGER, max_files_per_trigger)
-    deduped = (lines.withColumn("event_time", event_time("loaded_at"))
-               .withWatermark("event_time", redelivery_window)
-               .dropDuplicatesWithinWatermark(["row_id"])
-               .drop("event_time"))
-    writer = (deduped.writeStream.format("parquet")
-              .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        checkpoint_dir(spark)
+        lines = batch.dropDuplicates(["row_id"]).withColumn("load_day", F.to_date("loaded_at"))
+        if table_exists(spark, table):
+            stored = spark.read.parquet(table).where(F.col("batch") != batch_id).select("load_day", "row_id")
+            known = stored.join(lines.select("load_day", "row_id"), ["load_day", "row_id"], "left_semi").checkpoint()
+            lines = lines.join(known, ["load_day", "row_id"], "left_anti")
+        (lines.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("load_day", "batch").parquet(table))
+
+    return append
+
+
+def ingest(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None) -> str:
+    """Append ledger lines to the ledger table at ``{work_dir}/table`` exactly once, in whatever order they arrive."""
     table = os.path.join(work_dir, "table")
-    run_until_caught_up(writer, table)
+    lines = read_stream(spark, source_dir, LEDGER, max_files_per_trigger)
+    run_until_caught_up(lines.writeStream.foreachBatch(_append_new_lines(table))
+                        .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
     return table
 
 
@@ -130,27 +136,22 @@ def stream_material_invoices_job(spark: SparkSession, data_dir: str, work_dir: s
 
 
 def late_line_alerts(spark: SparkSession, source_dir: str, work_dir: str, days: int = 90,
-                     max_files_per_trigger: int | None = None, redelivery_window: str = REDELIVERY_WINDOW) -> str:
-    """Alert on dated lines loaded more than ``days`` x 24 hours after their invoice date."""
+                     max_files_per_trigger: int | None = None) -> str:
+    """Alert once on each dated line loaded more than ``days`` x 24 hours after its invoice date."""
     lines = read_stream(spark, source_dir, LEDGER, max_files_per_trigger)
-    parsed = lines.withColumn("inv_ts", parse_invoice_date("inv_date"))
-    late = parsed.where(
+    late = lines.withColumn("inv_ts", parse_invoice_date("inv_date")).where(
         F.col("inv_ts").isNotNull()
         & (F.col("loaded_at") > F.col("inv_ts") + F.make_dt_interval(F.lit(days)))
-    )
-    alerts = (late.withColumn("event_time", event_time("loaded_at"))
-              .withWatermark("event_time", redelivery_window)
-              .dropDuplicatesWithinWatermark(["row_id"])
-              .select("row_id", "invoice_no", "inv_ts", "loaded_at"))
+    ).select(*ALERT_COLUMNS)
     table = os.path.join(work_dir, "alerts")
-    writer = alerts.writeStream.format("parquet").option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-    run_until_caught_up(writer, table)
+    run_until_caught_up(late.writeStream.foreachBatch(_append_new_lines(table))
+                        .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
     return table
 
 
 def stream_late_line_alerts_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     wd = _work(spark, work_dir, "late-alerts")
-    return spark.read.parquet(late_line_alerts(spark, data_dir, wd))
+    return spark.read.parquet(late_line_alerts(spark, data_dir, wd)).select(*ALERT_COLUMNS)
 
 
 def vendor_daily_loads(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None,

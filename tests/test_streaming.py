@@ -152,3 +152,17 @@ def test_request_reports_served_once(spark, landing, tmp_path):
     want = audit_report_for_requests_job(spark, odd).toPandas()
     cols = list(want.columns)
     assert canon_rows(got, cols) == canon_rows(want, cols)
+
+
+def test_ingest_keeps_every_line_whatever_its_load_time(spark, sf0001, tmp_path):
+    # Files in ledger order mix load times years apart; the first one is sent again later.
+    table = pq.read_table(Path(sf0001) / "jib_lines.parquet").sort_by("row_id")
+    folder, third = tmp_path / "landing" / "jib_lines.parquet", table.num_rows // 3 + 1
+    folder.mkdir(parents=True)
+    for i, part in enumerate((0, 1, 2)):
+        pq.write_table(table.slice(part * third, third), folder / f"part-{i}.parquet")
+    for sent in ("once", "again"):
+        path = stream_ledger.ingest(spark, str(tmp_path / "landing"), str(tmp_path / "work"), max_files_per_trigger=1)
+        got = sorted(r.row_id for r in spark.read.parquet(path).select("row_id").collect())
+        assert got == table["row_id"].to_pylist()
+        pq.write_table(table.slice(0, third), folder / f"part-{sent}.parquet")
