@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     first = members.where(F.col("id") != F.col("head")).select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     links = _links(first, texts, least)
-    found = connected_components(members.select("id"), links).checkpoint()
+    found = connected_components(heads.select("id"), links).checkpoint()
     placed = members.join(found, "id").select("bucket", "id", "component", "head")
     split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
              .where(F.col("low") != F.col("high")).select("bucket", "n"))
@@ -222,12 +222,16 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     rest = (one.join(two, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")))
             .where((F.col("x.id") != F.col("x.head")) & (F.col("y.id") != F.col("x.head")))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    links = links.unionByName(_links(rest, texts, least)).unionByName(
-        _links_in_blocks(apart.where(F.col("n") > PAIRED_BUCKET), texts, least))
-    classes = connected_components(heads.select("id"), links)
+    late = _links(rest, texts, least).unionByName(_links_in_blocks(apart.where(F.col("n") > PAIRED_BUCKET), texts, least))
+    # Later links only tie components together, so the second search runs over components, not documents.
+    between = (late.join(found.select(F.col("id").alias("src"), F.col("component").alias("one")), "src")
+               .join(found.select(F.col("id").alias("dst"), F.col("component").alias("two")), "dst")
+               .select(F.col("one").alias("src"), F.col("two").alias("dst")))
+    merged = connected_components(found.select(F.col("component").alias("id")), between)
+    classes = found.join(merged.select(F.col("id").alias("component"), F.col("component").alias("class_id")), "component")
 
     of_copies = with_words.select("doc_id", "copy").join(heads.select("copy", "id"), "copy").join(classes, "id")
-    joined = of_copies.select("doc_id", F.col("component").alias("class_id")).unionByName(
+    joined = of_copies.select("doc_id", "class_id").unionByName(
         hashed.where(~(F.size("bands") > 0)).select("doc_id", F.col("doc_id").alias("class_id")))
     return joined.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
 
