@@ -38,9 +38,11 @@ from ledger_audit.functions.links import (
 from ledger_audit.functions.text import starts_with_any
 from ledger_audit.operators.crosswalk import IMAGE_COLS, dedupe_crosswalk
 from ledger_audit.operators.numbering import number_rows
-from ledger_audit.operators.period import check_period, in_period, period_slice, resolve_slice
+from ledger_audit.operators.period import check_period, in_period, month_edges, period_slice, resolve_slice
 from ledger_audit.operators.repeats import REPEAT_KEYS, flag_repeats, material_lines, present_keys
 from ledger_audit.rules import DEFAULT_RULES, Rules
+from ledger_audit.session import checkpoint_dir
+from ledger_audit.sources.parts import replace_parts
 from ledger_audit.sources.tables import CROSSWALK, LEDGER, read_ledger, read_table
 
 log = logging.getLogger(__name__)
@@ -123,12 +125,16 @@ def audit_report(ledger: DataFrame, xref: DataFrame, year: int, months, rules: R
     review columns are added.
     """
     year, months = check_period(year, months)
-    # Kept while the slice is resolved, the repeats grouped and the lines
-    # numbered; the numbered lines come from a checkpoint, so it is released after.
+    if edges is None:
+        checkpoint_dir(ledger.sparkSession)
+        edges = month_edges(ledger).checkpoint()
+    # The slice is cut before anything is kept or joined, the wide columns included.
+    # Of a ledger staged by month only the slice's months are read from here on.
+    ledger = ledger.where(resolve_slice(ledger, year, months, rules, edges).predicate(month_col))
     if month_col:
-        # A ledger staged by month: the stored month edges resolve the slice,
-        # and only the partitions of its months are read from here on.
-        ledger = ledger.where(resolve_slice(ledger, year, months, rules, edges).predicate(month_col)).drop(month_col)
+        ledger = ledger.drop(month_col)
+    # Kept while the repeats are grouped and the lines numbered; the numbered
+    # lines come from a checkpoint, so it is released after.
     keep = [c for c in NARROW if c in ledger.columns] + ["inv_ts"]
     narrow = ledger.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     kept, _ = material_report_lines(narrow, year, months, rules, edges)
@@ -237,14 +243,13 @@ def audit_report_by_month(ledger: DataFrame, year: int, months, rules: Rules = D
     return numbered.withColumn("filing_name", filing_name("seq_no", "is_first", stamp))
 
 
-def write_monthly_reports(reports: DataFrame, table_path: str) -> None:
-    """Write each month's report to its own ``period`` partition.
+def write_monthly_reports(reports: DataFrame, table_path: str, year: int, months) -> None:
+    """Replace the report of every given month; a month without kept lines becomes empty.
 
-    Dynamic partition overwrite replaces exactly the months present in
-    ``reports``; a rerun of one month leaves the others as they are.
+    Other months stay as they are.  Read the table with ``read_parts``.
     """
-    (reports.repartitionByRange("period", "position").sortWithinPartitions("period", "position")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(table_path))
+    year, months = check_period(year, months)
+    replace_parts(reports, table_path, "period", [period_label(year, m) for m in months], ["position"])
 
 
 def audit_report_by_month_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, months=DEFAULT_MONTHS,

@@ -1,24 +1,17 @@
 """Writing reports: the period-partitioned report table, safe reruns, and
 delimited-text exports with display labels.
 
-The report table is partitioned by ``period``.  Writing a period replaces
-that partition only (dynamic partition overwrite: new files are staged and
-swapped in at job commit, so a failed write leaves the old partition as it
-was).  After each write a commit record -- period and row count -- goes to
-``_commits`` beside the partitions; a later run compares it with what is
-stored, which detects a partial earlier write.  Readers skip folders starting
-with ``_``.
+The report table holds one part per ``period``.  Writing a period replaces that
+part only, and readers see either the old rows or the new ones (``sources/parts.py``).
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledger_audit.functions.links import period_label, quarter_context
 from ledger_audit.operators.crosswalk import IMAGE_COLS
@@ -26,12 +19,10 @@ from ledger_audit.operators.period import check_period
 from ledger_audit.plans.report import DEFAULT_MONTHS, DEFAULT_YEAR, full_report_job
 from ledger_audit.rules import DEFAULT_RULES, Rules
 from ledger_audit.session import work_path
-from ledger_audit.sources.tables import table_exists
+from ledger_audit.sources.parts import read_parts, replace_parts, unfinished_parts
 
 log = logging.getLogger(__name__)
 
-COMMITS = "_commits"
-
 # Display labels of the ledger columns, as the ledger export names them.
 LEDGER_LABELS = {
     "row_id": "Row Id",
@@ -104,18 +95,14 @@ def export_frame(report: DataFrame, year: int, months, rules: Rules = DEFAULT_RU
     return report.orderBy("position").select(*cols)
 
 
-def export_report_file(report: DataFrame, out_dir: str, year: int, months, rules: Rules = DEFAULT_RULES,
-                       single_file: bool = False) -> str:
+def export_report_file(report: DataFrame, out_dir: str, year: int, months, rules: Rules = DEFAULT_RULES) -> str:
     """Write a period's report as delimited text under ``out_dir``.
 
     The rows are range-partitioned by report position, so the part files, read
-    in name order, give the report order; ``single_file`` writes one file (for
-    reports small enough for one task).
+    in name order, give the report order.
     """
     year, months = check_period(year, months)
     frame = export_frame(report, year, months, rules)
-    if single_file:
-        frame = frame.coalesce(1)
     path = os.path.join(out_dir, report_file_name(year, months[0]))
     frame.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
     return path
@@ -131,58 +118,22 @@ def export_report_files_job(spark: SparkSession, data_dir: str, year: int = DEFA
     return export_frame(report, year, months, rules)
 
 
-def read_report_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The report table, with ``period`` as text (partition values are read back as numbers)."""
-    return spark.read.parquet(table_path).withColumn("period", F.col("period").cast("string"))
-
-
-def stored_state(spark: SparkSession, table_path: str, period: str) -> tuple[int, int | None]:
-    """Rows stored for ``period`` and the row count of its last commit record (None if none)."""
-    stored = 0
-    if table_exists(spark, table_path):
-        stored = read_report_table(spark, table_path).where(F.col("period") == period).count()
-    committed = None
-    commits = os.path.join(table_path, COMMITS)
-    if table_exists(spark, commits):
-        rows = read_report_table(spark, commits).where(F.col("period") == period).select("rows").collect()
-        committed = int(rows[0]["rows"]) if rows else None
-    return stored, committed
-
-
 def write_report_period(report: DataFrame, table_path: str, period: str) -> dict:
-    """Replace partition ``period`` of the report table with ``report``, rows in report order.
+    """Make ``report`` the whole content of ``period`` in the report table, rows in report order.
 
-    Detects a partial earlier write (stored rows disagreeing with the commit
-    record, or rows without one), replaces the partition with dynamic partition
-    overwrite, then records the commit.  Other periods are not touched.
+    Says whether an earlier write of the period had stopped half-way.  Other periods are not touched.
     """
-    spark = report.sparkSession
-    stored, committed = stored_state(spark, table_path, period)
-    partial = (committed is None and stored > 0) or (committed is not None and committed != stored)
+    partial = period in unfinished_parts(report.sparkSession, table_path)
     if partial:
-        log.warning("period %s holds a partial earlier write (%s rows, commit says %s); replacing it",
-                    period, stored, committed)
-    out = report.withColumn("period", F.lit(period))
-    if "position" in out.columns:
-        out = out.repartitionByRange("position").sortWithinPartitions("position")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(table_path))
-    rows = read_report_table(spark, table_path).where(F.col("period") == period).count()
-    record = spark.createDataFrame(
-        [(period, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        T.StructType([T.StructField("period", T.StringType()), T.StructField("rows", T.LongType()),
-                      T.StructField("committed_at", T.TimestampNTZType())]),
-    )
-    (record.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(os.path.join(table_path, COMMITS)))
-    return {"period": period, "partial_before": partial, "rows": rows}
+        log.warning("an earlier write of period %s did not end; writing it again", period)
+    rows = replace_parts(report.withColumn("period", F.lit(period)), table_path, "period", [period], ["position"])
+    return {"period": period, "partial_before": partial, "rows": rows[period]}
 
 
 def rerun_report_period(spark: SparkSession, data_dir: str, table_path: str, year: int = DEFAULT_YEAR,
                         months=DEFAULT_MONTHS, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rebuild a period into the report table and return the period's partition."""
+    """Rebuild a period into the report table and return the period's rows as stored."""
     year, months = check_period(year, months)
     period = period_label(year, months[0])
-    report = full_report_job(spark, data_dir, year, months, rules)
-    write_report_period(report, table_path, period)
-    return read_report_table(spark, table_path).where(F.col("period") == period).select("period", "row_id", "seq_no")
+    write_report_period(full_report_job(spark, data_dir, year, months, rules), table_path, period)
+    return read_parts(spark, table_path, "period", [period]).select("period", "row_id", "seq_no")

@@ -9,7 +9,7 @@ map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit.plans.vendors import vendor_invoices
@@ -51,13 +51,9 @@ def heavy_hitter_vendors_job(spark: SparkSession, data_dir: str, share: float =
     """Vendor codes carrying at least ``share`` of all ledger lines, in one scan.
 
     Per-vendor counts are combined map-side, so the shuffle carries one partial
-    count per vendor and partition; the total line count comes from the same
-    aggregate (a window over the small per-vendor result).
+    count per vendor and partition.  The total line count comes from the files' footers.
     """
     lines = read_ledger(spark, data_dir, ["vendor_code"], with_dates=False)
-    counts = lines.groupBy("vendor_code").agg(F.count(F.lit(1)).alias("c"))
-    with_total = counts.withColumn("n", F.sum("c").over(Window.partitionBy()))
-    return with_total.where(F.col("vendor_code").isNotNull() & (F.col("c") >= F.lit(share) * F.col("n"))).select(
-        "vendor_code", F.col("c").cast("long").alias("est_lines"), (F.col("c") / F.col("n")).cast("double").alias(
-            "share"),
-    )
+    total = lines.count()
+    counts = lines.where(F.col("vendor_code").isNotNull()).groupBy("vendor_code").agg(F.count(F.lit(1)).alias("est_lines"))
+    return counts.where(F.col("est_lines") >= share * total).withColumn("share", F.col("est_lines") / F.lit(total))

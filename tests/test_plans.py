@@ -55,3 +55,9 @@ def test_report_from_staged_ledger_reads_only_its_months(spark, sf001, tmp_path)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     plan = physical(audit_report_from_staged(spark, path, xref, 2024, [1, 2, 3], wide=True))
     assert "PartitionFilters: [" in plan and "2024-01" in plan and "2023-12" in plan
+
+
+def test_wide_report_cuts_the_ledger_before_joining_it(spark, sf001):
+    plan = physical(report.full_report_job(spark, sf001))
+    # The kept lines come from a checkpoint, so the only dates left are those of the wide read's filter.
+    assert any("2024-0" in line for line in plan.splitlines() if line.startswith("Condition"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ledger_audit.plans import ledger as ledger_jobs
 from ledger_audit.plans import report, review, sinks, workbooks
 from ledger_audit.sources import requests as request_source
+from ledger_audit.sources.parts import begin_parts, read_parts, unfinished_parts
 from ledger_audit.sources.tables import read_ledger, read_table
-from ledger_audit.sources.workbooks import ingest_ledger
+from ledger_audit.sources.workbooks import ingest_ledger, repeated_uploads
 
 
 def _files(path: str, part: str) -> set:
@@ -118,14 +119,45 @@ def test_review_table_merge_keeps_newest(spark, sf001):
 def test_monthly_reports_rerun_one_month(spark, sf001, tmp_path):
     path = str(tmp_path / "monthly")
     by_month = report.audit_report_by_month(read_ledger(spark, sf001, report.NARROW), 2024, [1, 2, 3])
-    report.write_monthly_reports(by_month, path)
-    before = {m: _files(path, f"period={m}") for m in ("202401", "202403")}
+    report.write_monthly_reports(by_month, path, 2024, [1, 2, 3])
+    before = _files(path, "run=*/period=*")
     again = report.audit_report_by_month(read_ledger(spark, sf001, report.NARROW), 2024, [2])
-    report.write_monthly_reports(again, path)
-    assert {m: _files(path, f"period={m}") for m in ("202401", "202403")} == before
-    stored = spark.read.parquet(path).withColumn("period", F.col("period").cast("string"))
-    assert stored.count() == by_month.count()
-    assert stored.where("period = '202402'").count() == again.count()
+    report.write_monthly_reports(again, path, 2024, [2])
+    new = _files(path, "run=*/period=*") - before
+    assert before <= _files(path, "run=*/period=*") and new and all("period=202402" in f for f, _ in new)
+    stored = read_parts(spark, path, "period")
+    assert sorted(stored.select("period", "row_id").collect()) == sorted(by_month.select("period", "row_id").collect())
+
+
+def test_a_period_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    path = str(tmp_path / "table")
+
+    def rows(ids):
+        return spark.createDataFrame([(i, i) for i in ids], "position long, row_id long")
+
+    def stored(period):
+        return sorted(r.row_id for r in read_parts(spark, path, "period", [period]).collect())
+
+    sinks.write_report_period(rows([1, 2, 3]), path, "202401")
+    sinks.write_report_period(rows([7]), path, "202402")
+    # A write that stops after some rows: the old ones stay in force.
+    run = begin_parts(spark, path, ["202401"])
+    rows([9]).write.parquet(f"{path}/run={run}/period=202401")
+    assert stored("202401") == [1, 2, 3] and unfinished_parts(spark, path) == ["202401"]
+    assert sinks.write_report_period(rows([4, 5]), path, "202401") == {"period": "202401", "partial_before": True, "rows": 2}
+    assert stored("202401") == [4, 5] and unfinished_parts(spark, path) == []
+    # A run without rows leaves none behind.
+    assert sinks.write_report_period(rows([]), path, "202401")["rows"] == 0
+    assert stored("202401") == [] and stored("202402") == [7]
+    assert read_parts(spark, path, "period").columns == ["position", "row_id", "period"]
+
+
+def test_copied_files_are_found_by_the_place_of_every_cell(spark):
+    files = {"a": [["x", None, "y"]], "b": [["x", "y", None]], "c": [["x", "y", None]], "d": [["x", "y"]],
+             "e": [["p"], ["q"]], "f": [["q"], ["p"], ["p"]]}
+    rows = [(f, 0, None, 0 if f in "ef" else i, cells) for f, sheet in files.items() for i, cells in enumerate(sheet)]
+    table = spark.createDataFrame(rows, "file_path string, sheet_idx int, sheet_name string, row_idx int, cells array<string>")
+    assert sorted(map(tuple, repeated_uploads(table).collect())) == [("b", "b", 1), ("c", "b", 1), ("e", "e", 1), ("f", "e", 1)]
 
 
 def test_export_round_trip(spark, sf001, tmp_path):
