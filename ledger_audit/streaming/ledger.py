@@ -32,7 +32,6 @@ from ledger_audit.streaming.common import (
     read_stream,
     run_all_until_caught_up,
     run_until_caught_up,
-    upsert_by_key,
 )
 
 ALERT_COLUMNS = ("row_id", "invoice_no", "inv_ts", "loaded_at")
@@ -81,7 +80,7 @@ def stream_ledger_ingest_job(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def material_invoices(spark: SparkSession, source_dir: str, work_dir: str, rules: Rules = DEFAULT_RULES,
-                      max_files_per_trigger: int | None = None, buckets: int = 64) -> str:
+                      max_files_per_trigger: int | None = None) -> str:
     """Keep invoice totals current as lines stream in.
 
     Two queries over the line stream, both in update mode with no watermark,
@@ -93,7 +92,7 @@ def material_invoices(spark: SparkSession, source_dir: str, work_dir: str, rules
       lines arrive;
     * last load: the greatest ``loaded_at`` per invoice over all its lines.
 
-    Each micro-batch upserts the changed invoices into a keyed table (newest
+    Each micro-batch appends the changed invoices to a keyed table (newest
     batch wins), so a replayed batch changes nothing.  Reading joins the two
     tables by invoice number.
     """
@@ -107,8 +106,7 @@ def material_invoices(spark: SparkSession, source_dir: str, work_dir: str, rules
         path = os.path.join(work_dir, name)
 
         def merge(batch: DataFrame, batch_id: int, path: str = path) -> None:
-            upsert_by_key(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["invoice_no"],
-                          ["batch_id"], buckets)
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
         writers.append(agg.writeStream.outputMode("update").foreachBatch(merge)
                        .option("checkpointLocation", os.path.join(work_dir, f"checkpoint-{name}")))
@@ -118,8 +116,8 @@ def material_invoices(spark: SparkSession, source_dir: str, work_dir: str, rules
 
 def invoice_table(spark: SparkSession, work_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Current invoice totals, material flags and last load times of the stream."""
-    totals = read_keyed(spark, os.path.join(work_dir, "totals")).select("invoice_no", "gross")
-    loads = read_keyed(spark, os.path.join(work_dir, "loads")).select("invoice_no", "last_loaded")
+    totals = read_keyed(spark, os.path.join(work_dir, "totals"), ["invoice_no"], ["batch_id"]).select("invoice_no", "gross")
+    loads = read_keyed(spark, os.path.join(work_dir, "loads"), ["invoice_no"], ["batch_id"]).select("invoice_no", "last_loaded")
     total = F.coalesce(F.col("gross"), F.lit(0)).cast(TOTAL_TYPE)
     return totals.join(loads, "invoice_no").select(
         "invoice_no", total.alias("invoice_total"),
@@ -154,13 +152,13 @@ def stream_late_line_alerts_job(spark: SparkSession, data_dir: str, work_dir: st
     return spark.read.parquet(late_line_alerts(spark, data_dir, wd)).select(*ALERT_COLUMNS)
 
 
-def vendor_daily_loads(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
-                       buckets: int = 16) -> str:
+def vendor_daily_loads(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None) -> str:
     """Lines and gross per (vendor code, load day, invoice number), kept current per batch.
 
     The streaming aggregation's state is keyed by the full triple, so a busy
     vendor-day is spread over many state keys instead of one growing set;
-    each batch's changed triples are upserted into a keyed table.  Reading the table sums the triples per vendor and day and
+    each batch's changed triples are appended to a keyed table.
+    Reading the table sums the triples per vendor and day and
     counts their non-null invoice numbers, which gives exact distinct counts.
     """
     lines = read_stream(spark, source_dir, LEDGER, max_files_per_trigger)
@@ -171,8 +169,7 @@ def vendor_daily_loads(spark: SparkSession, source_dir: str, work_dir: str, max_
     path = os.path.join(work_dir, "daily")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
-                      ["vendor_code", "day", "invoice_no"], ["batch_id"], buckets)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
@@ -182,7 +179,7 @@ def vendor_daily_loads(spark: SparkSession, source_dir: str, work_dir: str, max_
 
 def daily_loads_table(spark: SparkSession, path: str) -> DataFrame:
     """The per-vendor, per-day view of the daily-loads table."""
-    return read_keyed(spark, path).groupBy("vendor_code", "day").agg(
+    return read_keyed(spark, path, ["vendor_code", "day", "invoice_no"], ["batch_id"]).groupBy("vendor_code", "day").agg(
         F.sum("lines").cast("long").alias("lines"),
         F.coalesce(F.sum("gross"), F.lit(0)).cast(TOTAL_TYPE).alias("gross"),
         F.count("invoice_no").cast("long").alias("invoices"),

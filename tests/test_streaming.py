@@ -14,6 +14,7 @@ from conftest import canon_rows, duck
 
 from ledger_audit.streaming import ledger as stream_ledger
 from ledger_audit.streaming import reviews as stream_reviews
+from ledger_audit.streaming.common import read_keyed
 
 
 def land(src_dir: str, name: str, dest: Path, parts: int, order: str, first: int) -> list:
@@ -59,9 +60,9 @@ def test_ingest_survives_restart_and_redelivery(spark, landing):
 def test_material_invoices_match_batch_totals(spark, landing):
     dest, work, odd = landing
     chunks = land(odd, "jib_lines", dest, 3, "loaded_at", 1)
-    stream_ledger.material_invoices(spark, str(dest), str(work), max_files_per_trigger=1, buckets=8)
+    stream_ledger.material_invoices(spark, str(dest), str(work), max_files_per_trigger=1)
     land_rest(dest, "jib_lines", chunks, 1)
-    stream_ledger.material_invoices(spark, str(dest), str(work), max_files_per_trigger=1, buckets=8)
+    stream_ledger.material_invoices(spark, str(dest), str(work), max_files_per_trigger=1)
     got = stream_ledger.invoice_table(spark, str(work)).toPandas()
     want = duck(odd, """
         WITH g AS (SELECT vendor_name, invoice_no, property, billing_cat, gross_amt FROM jib_lines GROUP BY ALL),
@@ -103,9 +104,9 @@ def test_late_alerts_once_each(spark, landing):
 def test_vendor_daily_loads_after_restart(spark, landing):
     dest, work, odd = landing
     chunks = land(odd, "jib_lines", dest, 3, "row_id", 1)
-    stream_ledger.vendor_daily_loads(spark, str(dest), str(work), max_files_per_trigger=1, buckets=4)
+    stream_ledger.vendor_daily_loads(spark, str(dest), str(work), max_files_per_trigger=1)
     land_rest(dest, "jib_lines", chunks, 1, redeliver=None)
-    stream_ledger.vendor_daily_loads(spark, str(dest), str(work), max_files_per_trigger=1, buckets=4)
+    stream_ledger.vendor_daily_loads(spark, str(dest), str(work), max_files_per_trigger=1)
     got = stream_ledger.stream_vendor_daily_loads_job(spark, str(dest), str(work)).toPandas()
     want = duck(odd, """
         SELECT vendor_code, CAST(loaded_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS lines,
@@ -125,9 +126,9 @@ def test_review_upserts_ignore_arrival_order(spark, landing):
         folder = dest / "review_entries.parquet"
         pq.write_table(c, folder / f"part-{i:03d}.parquet")
         if i == 1:
-            stream_reviews.review_upserts(spark, str(dest), str(work), max_files_per_trigger=1, buckets=4)
-    path = stream_reviews.review_upserts(spark, str(dest), str(work), max_files_per_trigger=1, buckets=4)
-    got = spark.read.parquet(path).toPandas()
+            stream_reviews.review_upserts(spark, str(dest), str(work), max_files_per_trigger=1)
+    path = stream_reviews.review_upserts(spark, str(dest), str(work), max_files_per_trigger=1)
+    got = read_keyed(spark, path, stream_reviews.KEY, stream_reviews.VERSION).toPandas()
     want = duck(odd, """
         SELECT row_id, field, value, reviewer, entry_id FROM (
           SELECT *, row_number() OVER (PARTITION BY row_id, field ORDER BY entered_at DESC, entry_id DESC) AS r
