@@ -3,14 +3,19 @@
 The patterns find assignments to a credential's name, access keys and long hex
 strings.  Every string that looks like a key at all is a candidate; a small
 convolutional network reads it with the text around it.  It learns from the
-patterns' own findings, half of them with the text before them blanked, so that it
-knows a secret by its letters where no name announces it.  Its threshold is the
-highest, up to 0.9, that keeps the wanted recall on findings it has not seen.
+patterns' own findings and from the other candidates.  Both can be rare, so it also
+learns from places all over the texts: once with the words there joined as in a path,
+once with a random key instead.  Half of all examples have the text before them
+blanked, so that it knows a secret by its letters where no name announces it.  Its
+threshold is the highest, up to 0.9, that keeps the wanted recall on examples it has
+not seen.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +38,11 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.-]{16,}={0,2}")
 BEFORE, INSIDE, AFTER = 24, 40, 8
 WIDTH = BEFORE + INSIDE + AFTER
 
+# Stretches from the start of any word, and of one with a digit, an at-sign or a slash.
+_STRETCHES = (re.compile(r"(?<!\S)\S.{0,39}", re.S), re.compile(r"(?<!\S)(?=\S{0,39}[0-9@/]).{1,40}", re.S))
+_ALPHABETS = ("0123456789abcdef", string.ascii_uppercase + string.digits, string.ascii_letters + string.digits,
+              string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_")
+
 
 def pattern_spans(text: str) -> list[Span]:
     """Leftmost, non-overlapping findings of each pattern."""
@@ -49,6 +59,26 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [(a, b) for a, b in spans if re.search("[0-9]", text[a:b]) and re.search("[A-Za-z]", text[a:b])]
 
 
+def ordinary_stretches(text: str, parts: int = 4) -> list[tuple[int, int]]:
+    """The first stretches of words and of numbers or addresses in each part of a text."""
+    starts = {len(text) * k // parts for k in range(parts)}
+    return sorted({m.span() for at in starts for form in _STRETCHES if (m := form.search(text, at))})
+
+
+def path_of(words: list[str], draw: random.Random) -> str:
+    """Words joined as in an address, a path or a name, with numbers among them."""
+    joint, parts = draw.choice(("/", "-", "_", ".", "")), []
+    for word in words:
+        parts.append(word if joint else word.capitalize())
+        if draw.random() < 0.3:
+            parts.append(str(draw.randrange(10 ** draw.randint(1, 4))))
+    return joint.join(parts).upper() if draw.random() < 0.2 else joint.join(parts)
+
+
+def random_key(length: int, draw: random.Random) -> str:
+    return "".join(draw.choices(draw.choice(_ALPHABETS), k=length))
+
+
 def window(text: str, start: int, end: int) -> str:
     """A candidate's first characters between those before and after it, in places of fixed width."""
     return (text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0")
@@ -129,36 +159,49 @@ class CharacterNetwork:
         self.threshold = float(np.clip(kept, 0.5, 0.9))
 
 
-def learn_secrets(docs: DataFrame, most_examples: int = 4000, recall: float = 0.98) -> CharacterNetwork:
-    """Train on at most ``most_examples`` findings and as many other candidates of ``docs(text)``.
+def learn_secrets(docs: DataFrame, most_examples: int = 4000, most_places: int = 2000, recall: float = 0.98) -> CharacterNetwork:
+    """Train on findings and other candidates of ``docs(text)``, and on ordinary places with and without a key.
 
-    All documents are searched for examples; those with the lowest hashes are taken.
-    Without twenty of either kind the network stays untrained and finds nothing.
+    All documents are searched for at most ``most_examples`` of either kind and
+    ``most_places``; those with the lowest hashes are taken.  Only where texts have fewer
+    than twenty examples in all, as a few single words do, the network finds nothing.
     """
 
     def examples(texts: list[str]) -> list[list[Span]]:
         out = []
         for text in texts:
-            taken = pattern_spans(text)
-            out.append([("yes" if any(a < e and s < b for _, s, e in taken) else "no", a, b) for a, b in candidates(text)])
+            taken, keys = pattern_spans(text), candidates(text)
+            out.append([("yes" if any(a < e and s < b for _, s, e in taken) else "no", a, b) for a, b in keys])
+            full = [(s, e) for _, s, e in taken] + keys
+            out[-1] += [("place", a, b) for a, b in ordinary_stretches(text) if not any(a < e and s < b for s, e in full)]
         return out
 
     checkpoint_dir(docs.sparkSession)
-    found = (docs.select("text", F.explode(span_finder(examples, ("yes", "no"))(F.col("text"))).alias("s"))
+    kinds = {"yes": most_examples, "no": most_examples, "place": most_places}
+    found = (docs.select("text", F.explode(span_finder(examples, tuple(kinds))(F.col("text"))).alias("s"))
              .select(F.col("s.kind").alias("label"), *(F.substring("text", a, n).alias(name) for name, a, n in (
                  ("before", F.greatest(F.col("s.start") - BEFORE, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(BEFORE))),
                  ("inside", F.col("s.start") + 1, F.least(F.col("s.end") - F.col("s.start"), F.lit(INSIDE))),
                  ("after", F.col("s.end") + 1, F.lit(AFTER)))))
              .distinct().checkpoint())
-    rows = [r for label in ("yes", "no") for r in found.where(F.col("label") == label).orderBy(
-        F.xxhash64("before", "inside", "after"), "before", "inside", "after").limit(most_examples).collect()]
-    labels = np.array([r.label == "yes" for r in rows], float)
+    rows = [r for label, most in kinds.items() for r in found.where(F.col("label") == label).orderBy(
+        F.xxhash64("before", "inside", "after"), "before", "inside", "after").limit(most).collect()]
+    full, answers, draw = [], [], random.Random(7)
+    for r in rows:
+        made = [(r.inside, r.label == "yes")]
+        if r.label == "place":
+            length = draw.randint(16, 64)
+            made = [(path_of(r.inside.split(), draw)[:length], False), (random_key(length, draw), True)]
+        for inside, answer in made:
+            text = r.before + inside + r.after
+            full.append(window(text, len(r.before), len(r.before) + len(inside)))
+            answers.append(answer)
+    labels = np.array(answers, float)
     network = CharacterNetwork.fresh()
-    if min(labels.sum(), (1 - labels).sum(), 20) < 20:
+    if min(labels.sum(), (1 - labels).sum()) < 20:
         return network
-    full = [r.before.rjust(BEFORE, "\0") + r.inside.ljust(INSIDE, "\0") + r.after.ljust(AFTER, "\0") for r in rows]
     bare = ["\0" * BEFORE + w[BEFORE:] for w in full]
-    held = np.arange(len(rows)) % 4 == 0
+    held = np.random.default_rng(7).random(len(full)) < 0.25
     both, twice = np.array(full + bare, object), np.tile(labels, 2)
     network.fit(list(both[np.tile(~held, 2)]), twice[np.tile(~held, 2)])
     network.calibrate(list(both[np.tile(held, 2)]), twice[np.tile(held, 2)], recall)

@@ -41,6 +41,17 @@ def test_network_finds_a_secret_without_its_name(spark):
     assert got[2].spans == "" and got[-1].masked is None
 
 
+def test_network_learns_from_texts_without_any_secret(spark):
+    ship_package(spark)
+    words = "the river runs under old bridges while people walk home with bread and read papers from 1987 or later".split()
+    draw = random.Random(3)
+    train = [(" ".join(draw.choices(words, k=60)),) for _ in range(100)]
+    network = secret_scan.learn_secrets(spark.createDataFrame(train, "text string"))
+    got = found(spark, [(1, "we use k7Qz9XbT2mWv8RfL4pYc for it"), (2, "see old-bridges-1987/people-walk-home.html now")],
+                secret_scan.find_secrets(F.col("text"), network))
+    assert got[1].spans == "network:7:27" and got[2].spans == ""
+
+
 def test_personal_data_patterns_follow_their_rules():
     spans = private_data.pattern_spans
     assert spans("x a.b@c-d.example.com.") == [("email", 2, 21)]
