@@ -2,7 +2,8 @@
 
 The patterns find assignments to a credential's name, access keys and long hex
 strings.  Every string that looks like a key at all is a candidate; a small
-convolutional network reads it with the text around it.  It learns from the
+convolutional network reads it with the text around it, long ones in overlapping
+pieces of which the likeliest counts.  It learns from the
 patterns' own findings and from the other candidates.  Both can be rare, so it also
 learns from places all over the texts: once with the words there joined as in a path,
 once with a random key instead.  Half of all examples have the text before them
@@ -79,9 +80,15 @@ def random_key(length: int, draw: random.Random) -> str:
     return "".join(draw.choices(draw.choice(_ALPHABETS), k=length))
 
 
+def pieces(start: int, end: int) -> list[tuple[int, int]]:
+    """A candidate in overlapping pieces that fit a window; the last one ends with it."""
+    last = max(start, end - INSIDE)
+    return [(a, min(end, a + INSIDE)) for a in (*range(start, last, INSIDE // 2), last)]
+
+
 def window(text: str, start: int, end: int) -> str:
-    """A candidate's first characters between those before and after it, in places of fixed width."""
-    return (text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0")
+    """A piece between the characters before and after it, in places of fixed width."""
+    return (text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start:end].ljust(INSIDE, "\0")
             + text[end : end + AFTER].ljust(AFTER, "\0"))
 
 
@@ -140,8 +147,8 @@ class CharacterNetwork:
                 back = (error[:, None] * self.weights).reshape(pooled.shape) * (pooled > 0)
                 at = np.zeros((len(some), patches.shape[1], back.shape[2]))
                 np.put_along_axis(at, tops, back, axis=1)
-                to_letters = np.zeros_like(self.letters)
-                np.add.at(to_letters, spread, (at @ self.filters.T).reshape(*spread.shape, -1))
+                by_letter = (at @ self.filters.T).reshape(spread.size, -1).T
+                to_letters = np.stack([np.bincount(spread.ravel(), part, len(self.letters)) for part in by_letter], axis=1)
                 steps = {"weights": error @ pooled.reshape(len(some), -1), "bias": at.sum(axis=(0, 1)), "letters": to_letters,
                          "filters": patches.reshape(-1, patches.shape[2]).T @ at.reshape(-1, at.shape[2])}
                 for name in parts:
@@ -171,7 +178,15 @@ def learn_secrets(docs: DataFrame, most_examples: int = 4000, most_places: int =
         out = []
         for text in texts:
             taken, keys = pattern_spans(text), candidates(text)
-            out.append([("yes" if any(a < e and s < b for _, s, e in taken) else "no", a, b) for a, b in keys])
+            out.append([])
+            for start, end in keys:
+                own = [(max(s, start), min(e, end)) for _, s, e in taken if s < end and start < e]
+                for a, b in pieces(start, end):
+                    shared = [(min(b, e) - max(a, s), e - s) for s, e in own]
+                    if any(n >= min(16, size) for n, size in shared):
+                        out[-1].append(("yes", a, b))
+                    elif all(n <= 0 for n, _ in shared):
+                        out[-1].append(("no", a, b))
             full = [(s, e) for _, s, e in taken] + keys
             out[-1] += [("place", a, b) for a, b in ordinary_stretches(text) if not any(a < e and s < b for s, e in full)]
         return out
@@ -188,14 +203,20 @@ def learn_secrets(docs: DataFrame, most_examples: int = 4000, most_places: int =
         F.xxhash64("before", "inside", "after"), "before", "inside", "after").limit(most).collect()]
     full, answers, draw = [], [], random.Random(7)
     for r in rows:
-        made = [(r.inside, r.label == "yes")]
-        if r.label == "place":
-            length = draw.randint(16, 64)
-            made = [(path_of(r.inside.split(), draw)[:length], False), (random_key(length, draw), True)]
-        for inside, answer in made:
-            text = r.before + inside + r.after
-            full.append(window(text, len(r.before), len(r.before) + len(inside)))
-            answers.append(answer)
+        at = len(r.before)
+        if r.label != "place":
+            full.append(window(r.before + r.inside + r.after, at, at + len(r.inside)))
+            answers.append(r.label == "yes")
+            continue
+        # The same path without a key and with one at its end or before its last part.
+        path, length = path_of(r.inside.split(), draw), draw.randint(16, 40)
+        key, rest = random_key(length, draw), draw.choice(("", "", "/" + path[: draw.randint(4, 40)]))
+        lead = draw.choice(("", path[-draw.randint(1, 40) :] + "/"))
+        for inside, secret in ((path[: draw.randint(16, 64)], None), (lead + key + rest, (at + len(lead), at + len(lead) + length))):
+            a, b = draw.choice([(a, b) for a, b in pieces(at, at + len(inside))
+                                if not secret or min(b, secret[1]) - max(a, secret[0]) >= 16])
+            full.append(window(r.before + inside + r.after, a, b))
+            answers.append(secret is not None)
     labels = np.array(answers, float)
     network = CharacterNetwork.fresh()
     if min(labels.sum(), (1 - labels).sum()) < 20:
@@ -215,7 +236,11 @@ def find_secrets(text: Column, network: CharacterNetwork) -> Column:
         found, asked = [pattern_spans(text) for text in texts], []
         for i, text in enumerate(texts):
             asked += [(i, a, b) for a, b in candidates(text) if not any(a < e and s < b for _, s, e in found[i])]
-        scores = network.score([window(texts[i], a, b) for i, a, b in asked])
+        parts = [(k, i, a, b) for k, (i, start, end) in enumerate(asked) for a, b in pieces(start, end)]
+        scores = np.zeros(len(asked))
+        for at in range(0, len(parts), 4096):
+            some = parts[at : at + 4096]
+            np.maximum.at(scores, [k for k, *_ in some], network.score([window(texts[i], a, b) for _, i, a, b in some]))
         for (i, a, b), score in zip(asked, scores, strict=True):
             if score >= network.threshold:
                 found[i].append(("network", a, b))

@@ -47,9 +47,12 @@ def test_network_learns_from_texts_without_any_secret(spark):
     draw = random.Random(3)
     train = [(" ".join(draw.choices(words, k=60)),) for _ in range(100)]
     network = secret_scan.learn_secrets(spark.createDataFrame(train, "text string"))
-    got = found(spark, [(1, "we use k7Qz9XbT2mWv8RfL4pYc for it"), (2, "see old-bridges-1987/people-walk-home.html now")],
+    path = "//www.example.com/old-bridges-1987/people-walk-home/read-papers-with-bread/"
+    got = found(spark, [(1, "we use k7Qz9XbT2mWv8RfL4pYc for it"), (2, "see old-bridges-1987/people-walk-home.html now"),
+                        (3, f"see {path}k7Qz9XbT2mWv8RfL4pYcH3sN now"), (4, f"see {path}later.html now")],
                 secret_scan.find_secrets(F.col("text"), network))
     assert got[1].spans == "network:7:27" and got[2].spans == ""
+    assert got[3].spans == f"network:4:{4 + len(path) + 24}" and got[4].spans == ""  # the key lies beyond one window
 
 
 def test_personal_data_patterns_follow_their_rules():
