@@ -129,24 +129,27 @@ def _chance(gains: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(gains @ weights[1:] + weights[0], -30, 30)))
 
 
-def _logistic(gains: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression with a slight pull to zero, by Newton's method."""
+def _logistic(gains: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression with a slight pull to zero, by Newton's method; a row stands for ``counts`` texts."""
     rows = np.column_stack((np.ones(len(gains)), gains))
     weights, pull = np.zeros(rows.shape[1]), np.diag([1e-6] + [0.05] * gains.shape[1])
     for _ in range(30):
         chance = _chance(gains, weights)
-        slope = rows.T @ (chance - labels) + pull @ weights
-        weights -= np.linalg.solve((rows * (chance * (1 - chance) + 1e-6)[:, None]).T @ rows + pull, slope)
+        slope = rows.T @ (counts * (chance - labels)) + pull @ weights
+        weights -= np.linalg.solve((rows * (counts * (chance * (1 - chance) + 1e-6))[:, None]).T @ rows + pull, slope)
     return weights
 
 
-def fit_toxicity(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
+def fit_toxicity(toxic: list[str], ordinary: list[str], stand_for: tuple[float, float] = (1, 1)) -> ToxicityModel:
     """Dictionaries from two thirds of the texts, the curve from the rest.
 
+    Each toxic and each ordinary text stands for so many labelled ones, so that chances
+    follow the labels' own shares and not those of a sample.
     Without ten texts of either label every text scores the share of toxic ones.
     """
     if min(len(toxic), len(ordinary)) < 10:
-        share = (len(toxic) + 1e-3) / (len(toxic) + len(ordinary) + 2e-3) if toxic else 0.0
+        bad, good = len(toxic) * stand_for[0], len(ordinary) * stand_for[1]
+        share = (bad + 1e-3) / (bad + good + 2e-3) if toxic else 0.0
         return ToxicityModel(b" " * 8, b"", np.array([np.log(share / (1 - share)) if share else -30, 0, 0, 0, 0]))
     parts = [([t for i, t in enumerate(ts) if i % 3], ts[::3]) for ts in (toxic, ordinary)]
     samples = [w for t in parts[1][0] for w in windows(t)]
@@ -157,8 +160,8 @@ def fit_toxicity(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
         content = b"".join(samples)[-ORDINARY_BYTES:]
     model = ToxicityModel(content, toxic_fragments(parts[0][0], parts[1][0]), np.zeros(5))
     held = [t for _, ts in parts for t in ts]
-    labels = np.repeat([1.0, 0.0], [len(ts) for _, ts in parts])
-    model.weights = _logistic(model.gains(held, model.compressors()), labels)
+    sizes = [len(ts) for _, ts in parts]
+    model.weights = _logistic(model.gains(held, model.compressors()), np.repeat([1.0, 0.0], sizes), np.repeat(stand_for, sizes))
     return model
 
 
@@ -166,15 +169,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 2500, m
     """Fit on at most ``most_texts`` texts of either label of ``docs(doc_id, text)``.
 
     ``labels(doc_id, toxic)`` are chosen by hash of the id, so the texts to read are known
-    before the documents are; texts above ``most_characters`` aren't learned from.
+    before the documents are; texts above ``most_characters`` aren't learned from.  A label
+    with more texts counts by all of them.
     """
+    counts = {r.toxic: r["count"] for r in labels.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
     some, other = (labels.where(F.col("toxic") == value).select("doc_id", "toxic")
                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts) for value in (0, 1))
     chosen = some.unionByName(other)
     texts = (docs.join(F.broadcast(chosen), "doc_id").where(F.length("text") <= most_characters)
              .select("toxic", "text", "doc_id").collect())
     texts.sort(key=lambda r: (r.doc_id, r.text))
-    return fit_toxicity([r.text for r in texts if r.toxic == 1], [r.text for r in texts if r.toxic != 1])
+    return fit_toxicity([r.text for r in texts if r.toxic == 1], [r.text for r in texts if r.toxic != 1],
+                        tuple(max(1, counts.get(value, 0) / most_texts) for value in (1, 0)))
 
 
 def document_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:

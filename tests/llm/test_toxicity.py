@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledger_audit.llm.toxicity import fit_toxicity
+from ledger_audit.llm.toxicity import fit_toxicity, learn_toxicity
 from ledger_audit.session import ship_package
 
 SYLLABLES = "ta re mi no sel dor ka vin lu pe".split()
@@ -25,6 +25,16 @@ def test_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_chances_follow_all_labels_and_not_the_sample(spark):
+    ship_package(spark)
+    draw = random.Random(4)
+    # Nothing tells the labels apart, so every text's chance is the share of toxic ones: a tenth.
+    rows = [(i, text(draw, False), int(i % 10 == 0)) for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"), most_texts=90)
+    assert 0.05 < table.select(F.avg(model.score(F.col("text")))).first()[0] < 0.2
+
+
 def test_too_few_labels(spark):
     ship_package(spark)
     model = fit_toxicity(["bad"], [])
