@@ -3,7 +3,8 @@
 A page is read into a tree.  Tags that authors leave out are implied: a block ends an
 open paragraph, a list item the item before it, a cell or row the one before it.  The
 tree is then rendered without what is hidden: blocks stand apart, list items get their
-mark, the cells of a table's column start at the same place.
+mark, the cells of a table's column start at the same place and keep their lines.
+Formulas are written in one line, labels of drawings each in a line of its own.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +29,13 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?"
 # Elements without content, elements whose content is no markup, and elements that readers don't see.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = set("head script style template noscript iframe noembed noframes title datalist object audio video canvas svg math".split())
+UNSEEN = set("head script style template noscript iframe noembed noframes title datalist object audio video canvas".split())
+# The same within drawings and formulas.
+UNSEEN_WITHIN = {"svg": set("desc metadata defs symbol clippath mask pattern marker".split()), "math": {"annotation", "annotation-xml"}}
+# What stands between the parts of a formula.
+JOINTS = {"mfrac": "/", "msup": "^", "msub": "_", "msubsup": "_^", "mover": "^", "munder": "_", "munderover": "_^"}
 BLOCKS = set("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form
- h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre search section summary table caption tr ul""".split())
+ h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre search section summary table caption tr ul text foreignobject mtr""".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 # An element that starts ends these open ones, but none beyond the named borders.
 _ROW_PARTS = {"td", "th"}
@@ -40,7 +46,7 @@ ENDS = {
     **dict.fromkeys(_SECTIONS, ({"tr", *_ROW_PARTS, *_SECTIONS, "caption", "colgroup"}, {"table"})),
     "option": ({"option"}, {"select", "datalist"}), "body": ({"head"}, {"html"}),
 }
-CLOSE_PARAGRAPH = BLOCKS - {"body", "html", "caption", "tr", "option", "legend", "summary"}
+CLOSE_PARAGRAPH = BLOCKS - {"body", "html", "caption", "tr", "option", "legend", "summary", "text", "foreignobject", "mtr"}
 
 
 @dataclass
@@ -92,8 +98,11 @@ def build_tree(page: str) -> Node:
             end_open({"head"}, set())
         if tag in ENDS:
             end_open(*ENDS[tag])
-        node = Node(tag, _is_hidden(tag, part[3]))
+        within = [outer for outer in UNSEEN_WITHIN if depth.get(outer)]
+        node = Node(tag, _is_hidden(tag, part[3]) or any(tag in UNSEEN_WITHIN[outer] for outer in within))
         stack[-1].children.append(node)
+        if (within or tag in UNSEEN_WITHIN) and part[3].endswith("/"):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b", re.I).search(page, at)
             at = end.start() if end else len(page)
@@ -141,13 +150,37 @@ class Layout:
         return "".join(self.parts)
 
 
-def _align(rows: list[list[str]]) -> str:
-    """Cells of a row two blanks apart, each column as wide as its widest cell; long cells aren't cut."""
+def _align(rows: list[list[list[str]]]) -> str:
+    """Cells of a row two blanks apart, each column as wide as its widest line; a row is as high as its highest cell."""
     widths: dict[int, int] = {}
     for row in rows:
         for k, cell in enumerate(row[:-1]):
-            widths[k] = max(widths.get(k, 0), len(cell))
-    return "\n".join("  ".join([c.ljust(widths[k]) for k, c in enumerate(row[:-1])] + row[-1:]).rstrip() for row in rows)
+            widths[k] = max(widths.get(k, 0), *map(len, cell), 0)
+    lines = []
+    for row in rows:
+        for parts in zip_longest(*row, fillvalue=""):
+            last = max((k for k, part in enumerate(parts) if part), default=-1)
+            lines.append("  ".join([part.ljust(widths[k]) for k, part in enumerate(parts[:last])] + [*parts[last : last + 1]]).rstrip())
+    return "\n".join(lines)
+
+
+def _formula(node: Node) -> list[Node | str]:
+    """Parts of a formula's element with the signs between them; parts of several terms in brackets."""
+
+    def grouped(part: Node) -> list[Node | str]:
+        several = part.tag == "mrow" and sum(isinstance(c, Node) for c in part.children) > 1
+        return ["(", part, ")"] if several else [part]
+
+    parts = [c for c in node.children if isinstance(c, Node)]
+    if node.tag == "msqrt":
+        return ["√", *(["(", *parts, ")"] if len(parts) > 1 else [x for p in parts for x in grouped(p)])]
+    if node.tag == "mroot":
+        return [*parts[1:], "√", *(x for p in parts[:1] for x in grouped(p))]
+    out: list[Node | str] = []
+    joints = JOINTS.get(node.tag, " " * len(parts))
+    for part, joint in zip_longest(parts, joints[: max(0, len(parts) - 1)], fillvalue=""):
+        out += [*(grouped(part) if node.tag != "mtr" else [part]), joint]
+    return out
 
 
 def render(root: Node) -> str:
@@ -186,14 +219,15 @@ def render(root: Node) -> str:
             elif tag in _ROW_PARTS and tables:
                 layouts.append(Layout())
             work.append((node, False, exact))
-            work += [(child, True, exact or tag == "pre") for child in reversed(node.children)]
+            children = _formula(node) if tag in JOINTS or tag in ("mtr", "msqrt", "mroot") else node.children
+            work += [(child, True, exact or tag == "pre") for child in reversed(children)]
             continue
         if tag in ("ul", "ol"):
             lists.pop()
         elif tag in _ROW_PARTS and tables:
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(" ".join(layouts.pop().text().split()))
+            tables[-1][-1].append([line.expandtabs().rstrip() for line in layouts.pop().text().strip("\r\n").splitlines()])
         elif tag == "table":
             out.write(_align([row for row in tables.pop() if any(row)]), exact=True)
         if tag in BLOCKS:
