@@ -30,7 +30,7 @@ from ledger_audit.session import ship_package
 from ledger_audit.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-MOST_KEPT_WORDS = 250_000
+MOST_KEPT_IDS = 1 << 21
 WORDS_AT_ONCE = 1 << 16
 IDS_AT_ONCE = 1 << 20
 NO_RANK = np.iinfo(np.int64).max
@@ -148,20 +148,29 @@ class _Numbers(dict):
 
 
 class WordTable:
-    """Token ids of every distinct word met so far, found by the word's 64-bit hash."""
+    """Token ids of the distinct words met so far, found by the word's 64-bit hash.
 
-    def __init__(self, merges: Merges):
-        self.merges = merges
+    The table keeps at most ``most_ids`` ids and ``most_ids`` words beyond those of the slice
+    at hand.  Past that it forgets the half of its words that the fewest slices held.
+    """
+
+    def __init__(self, merges: Merges, most_ids: int = MOST_KEPT_IDS):
+        self.merges, self.most_ids = merges, most_ids
         special = "|".join(map(regex.escape, merges.special))
         self._special = regex.compile(f"({special})") if special else None
-        self._clear()
-
-    def _clear(self) -> None:
-        self.numbers, self.ids = _Numbers(), np.zeros(0, np.int32)
-        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words and append them to the table."""
+        self.ids = np.zeros(0, np.int32)
+        self.hashes, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.counts, self.seen = np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def _forget(self) -> None:
+        half = len(self.seen) // 2
+        keep = np.sort(np.argpartition(self.seen, half)[half:])
+        self.ids = _gather(self.ids, self.starts[keep], self.counts[keep])
+        self.hashes, self.counts, self.seen = self.hashes[keep], self.counts[keep], self.seen[keep] // 2
+        self.starts = np.cumsum(self.counts, dtype=np.int64) - self.counts
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Encode new words and append their ids to the table's; how many each has."""
         parts, owner, special = words, np.arange(len(words)), {}
         if self._special and any(token in word for token in self.merges.special for word in words):
             split = [(i, part) for i, word in enumerate(words) for part in self._special.split(word)]
@@ -185,32 +194,37 @@ class WordTable:
             order = np.argsort(part, kind="stable")
             part, starts, counts = part[order], starts[order], counts[order]
         per_word = np.bincount(owner[part], counts, len(words)).astype(np.int64)
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(per_word) - per_word))
-        self.counts = np.concatenate((self.counts, per_word))
         self.ids = np.concatenate((self.ids, _gather(ids, starts, counts).astype(np.int32)))
+        return per_word
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if len(self.numbers) > MOST_KEPT_WORDS:
-            self._clear()
-        number, found, sizes, new = self.numbers.__getitem__, [], [], []
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Ids of each text, a slice of the texts at a time."""
         for part in map(TextSlice.of, slices(texts)):
+            if max(len(self.ids), len(self.hashes)) > self.most_ids:
+                self._forget()
             words = part.words()
             hashes, at, which = np.unique(part.hasher()(words.starts, words.ends), return_index=True, return_inverse=True)
-            before = len(self.numbers)
-            numbers = np.fromiter(map(number, hashes.tolist()), np.int64, len(hashes))
-            found.append(numbers[which].astype(np.int32))
-            sizes.append(words.counts)
-            at, data = at[numbers >= before], part.data.tobytes()
-            new += [data[s:e].decode() for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            self._learn(new[at : at + WORDS_AT_ONCE])
-        out = [pa.array([], pa.list_(pa.int32()))]
-        for words, per_text in zip(found, sizes, strict=True):
-            counts = self.counts[words]
-            edges = np.concatenate(([0], np.cumsum(counts)))[np.concatenate(([0], np.cumsum(per_text)))]
-            ids = _gather(self.ids, self.starts[words], counts)
-            out.append(pa.ListArray.from_arrays(edges.astype(np.int32), ids))
-        return pa.concat_arrays(out)
+            place = np.searchsorted(self.hashes, hashes)
+            new = np.append(self.hashes, np.uint64(0))[place] != hashes
+            new |= place == len(self.hashes)
+            self._add(part, hashes[new], place[new], words.starts[at[new]], words.ends[at[new]])
+            place = np.searchsorted(self.hashes, hashes)
+            self.seen[place] += 1
+            counts = self.counts[place][which]
+            edges = np.concatenate(([0], np.cumsum(counts)))[np.concatenate(([0], np.cumsum(words.counts)))]
+            yield pa.ListArray.from_arrays(edges.astype(np.int32), _gather(self.ids, self.starts[place][which], counts))
+
+    def _add(self, part: TextSlice, hashes: np.ndarray, place: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Learn the words at these ranges and enter them where their hashes belong."""
+        known, counts = len(self.ids), [np.zeros(0, np.int64)]
+        for at in range(0, len(hashes), WORDS_AT_ONCE):
+            ranges = zip(starts[at : at + WORDS_AT_ONCE].tolist(), ends[at : at + WORDS_AT_ONCE].tolist(), strict=True)
+            counts.append(self._learn([part.data[s:e].tobytes().decode() for s, e in ranges]))
+        sizes = np.concatenate(counts)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.starts = np.insert(self.starts, place, known + np.cumsum(sizes) - sizes)
+        self.counts = np.insert(self.counts, place, sizes)
+        self.seen = np.insert(self.seen, place, 0)
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -219,13 +233,26 @@ def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.nd
     return values[np.repeat(shift, counts) + np.arange(int(counts.sum()))]
 
 
+def join_tokens(ids: pa.Array, tokens: pa.Array) -> Iterator[pa.Array]:
+    """The tokens of each list of ids joined by blanks, some lists at a time."""
+    ends, at = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)), 0
+    while at < len(ids):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + IDS_AT_ONCE, "right")))
+        edges = np.append(0, ends[at:to] - before).astype(np.int32)
+        yield pc.binary_join(pa.ListArray.from_arrays(edges, tokens.take(ids.slice(at, to - at).flatten())), " ")
+        at = to
+
+
 class Tokenizer:
     """Encodes and decodes columns with one tokenizer file, which the driver reads and sends out once."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         ship_package(spark)
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
-            self._file = spark.sparkContext.broadcast(file.read())
+            text = file.read()
+        self._file = spark.sparkContext.broadcast(text)
+        self._tokens = spark.sparkContext.broadcast(Merges(text).tokens)
 
     def encode(self, text: Column) -> Column:
         """Token ids of each text, without added special tokens; none for null and empty texts."""
@@ -235,39 +262,47 @@ class Tokenizer:
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             table = WordTable(Merges(file.value))
             for batch in batches:
-                yield table.encode(batch)
+                yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *table.encode(batch)])
 
         return ids(text)
 
     def decode(self, ids: Column) -> Column:
         """The tokens of each list of ids, joined by blanks as the file names no decoder; special tokens stay."""
-        file = self._file
+        sent = self._tokens
 
         @F.arrow_udf("string")
         def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = pa.array(Merges(file.value).tokens)
+            tokens = pa.array(sent.value)
             for batch in batches:
-                out, at = [pa.array([], pa.string())], 0
-                ends = np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy())
-                while at < len(batch):
-                    to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + IDS_AT_ONCE, "right")))
-                    some = batch.slice(at, to - at)
-                    edges = np.append(0, ends[at:to] - (ends[at - 1] if at else 0)).astype(np.int32)
-                    out.append(pc.binary_join(pa.ListArray.from_arrays(edges, tokens.take(some.flatten())), " "))
-                    at = to
-                yield pa.concat_arrays(out)
+                yield pa.concat_arrays([pa.array([], pa.string()), *join_tokens(batch, tokens)])
 
         return texts(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` of each text and the ``text`` decoded from them, both made by one Python worker."""
+        file = self._file
+
+        @F.arrow_udf("struct<ids: array<int>, text: string>")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            merges = Merges(file.value)
+            table, tokens = WordTable(merges), pa.array(merges.tokens)
+            for batch in batches:
+                ids, texts = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+                for part in table.encode(batch):
+                    ids.append(part)
+                    texts += join_tokens(part, tokens)
+                yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(texts)], ["ids", "text"])
+
+        return both(text)
+
 
 def encode_documents_job(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of the text decoded from them."""
     tool = Tokenizer(spark, tokenizer)
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    encoded = docs.select("doc_id", tool.encode(F.col("text")).alias("ids"))
-    both = encoded.select("doc_id", "ids", tool.decode(F.col("ids")).alias("decoded"))
+    both = docs.select("doc_id", tool.round_trip(F.col("text")).alias("both")).select("doc_id", "both.ids", "both.text")
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
