@@ -71,9 +71,11 @@ class Grammar:
         self.levels: list[_Level] = []
         bounds = int(np.count_nonzero(names & np.uint64(1)))
         texts = int(np.count_nonzero(np.diff(np.flatnonzero(names & np.uint64(1))) > 1))
+        tries = 0  # a split under which no pair stands is drawn anew
         while len(names) > bounds + texts:
+            tries += 1
             for runs in (True, False):
-                made, first = name_runs(names) if runs else name_pairs(names, left_symbols(names, len(self.levels)))
+                made, first = name_runs(names) if runs else name_pairs(names, left_symbols(names, tries))
                 if len(made) < len(names):
                     above = np.zeros(len(names), np.int64)
                     above[first[1:]] = 1
