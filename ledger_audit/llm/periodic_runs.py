@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.recompression import Grammar, with_bounds
-from ledger_audit.llm.text_arrays import TextSlice, slices
+from ledger_audit.llm.text_arrays import TextSlice, join_words, slices
 
 LEAST_WORDS = 6
 LEAST_REPEATS = 4
@@ -83,19 +83,10 @@ def _slice_runs(part: TextSlice) -> pa.Array:
     np.add.at(change, runs[:, 0] + runs[:, 2], 1)
     np.add.at(change, runs[:, 0] + runs[:, 1], -1)
     kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
-    # The bytes of the kept words, each with the blank after it.
-    data = np.append(part.data, np.uint8(32))
-    sizes = words.ends[kept] - words.starts[kept] + 1
-    ends = np.cumsum(sizes)
-    source = np.arange(int(sizes.sum())) + np.repeat(words.starts[kept] - (ends - sizes), sizes)
-    text = data[source]
-    text[ends - 1] = 32
-    text, cuts = text.tobytes(), np.concatenate(([0], ends))[np.searchsorted(kept, edges)].tolist()
-    collapsed = [text[a : max(a, b - 1)].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     start = runs[:, 0] - edges[:-1][words.text[runs[:, 0]]]
     fields = pa.StructArray.from_arrays([start, runs[:, 1], runs[:, 2]], fields=list(RUN))
     return pa.StructArray.from_arrays(
-        [pa.array(words.counts.astype(np.int64)), pa.ListArray.from_arrays(per_text, fields), pa.array(collapsed, pa.string())],
+        [pa.array(words.counts.astype(np.int64)), pa.ListArray.from_arrays(per_text, fields), join_words(part, words, kept)],
         ["n_words", "runs", "collapsed"])
 
 

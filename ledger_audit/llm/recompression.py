@@ -54,6 +54,27 @@ def name_pairs(names: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndar
     return out, first
 
 
+def bounded_symbols(names: np.ndarray, steps: tuple[tuple[bool, int], ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols after some steps, each of runs (true) or pairs that cover at most so many words, and where each starts.
+
+    As no symbol is longer, whether one starts at a place depends on a few words around it only:
+    equal stretches of words have equal symbols but for a margin of known width.
+    """
+    starts = np.arange(len(names))
+    for level, (runs, most) in enumerate(steps):
+        made, first = name_runs(names) if runs else name_pairs(names, left_symbols(names, level))
+        long = np.diff(np.append(starts[first], len(starts) and starts[-1] + 1)) > most
+        # What would grow too long stays as it was.
+        group = np.zeros(len(names), np.int64)
+        group[first[1:]] = 1
+        group = np.cumsum(group)
+        opens = np.zeros(len(names), bool)
+        opens[first] = True
+        keep = opens | long[group]
+        names, starts = np.where(long[group], names, made[group])[keep], starts[keep]
+    return names, starts
+
+
 @dataclass
 class _Level:
     """Symbols of one level, and how those of the level above lie over them."""

@@ -118,6 +118,26 @@ class RangeHash:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
 
+def join_words(part: TextSlice, words: Words, kept: np.ndarray) -> pa.Array:
+    """Per text its words with the numbers ``kept`` (rising, counted over the slice), joined by single blanks."""
+    data = np.append(part.data, np.uint8(32))
+    sizes = words.ends[kept] - words.starts[kept] + 1  # each with the byte after it, which becomes a blank
+    ends = np.cumsum(sizes)
+    text = data[np.arange(int(sizes.sum())) + np.repeat(words.starts[kept] - (ends - sizes), sizes)]
+    text[ends - 1] = 32
+    edges = np.concatenate(([0], np.cumsum(words.counts)))
+    cuts, text = np.concatenate(([0], ends))[np.searchsorted(kept, edges)].tolist(), text.tobytes()
+    return pa.array([text[a : max(a, b - 1)].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.string())
+
+
+def stretches(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each ``n`` words in a row, from one running sum, whatever text they lie in."""
+    powers, inverse = _powers(1 << max(20, len(hashes).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers[: len(hashes)], dtype=np.uint64)))
+    count = max(0, len(hashes) - n + 1)
+    return mix((sums[n : n + count] - sums[:count]) * inverse[:count])
+
+
 def hash_words(words: list[str]) -> np.ndarray:
     """The hashes that these words have as ranges of a text."""
     table = TextSlice.of(pa.array(words, pa.string()))
