@@ -233,12 +233,17 @@ def audit_report_by_month(ledger: DataFrame, year: int, months, rules: Rules = D
     """One report per month in one job: exact month filter, repeats and totals per
     month, numbering restarted per month.  ``ledger`` needs ``inv_ts``."""
     year, months = check_period(year, months)
-    lines = ledger.select(*NARROW, "inv_ts").where(in_period("inv_ts", year, months))
+    return report_months(ledger.where(in_period("inv_ts", year, months)), rules)
+
+
+def report_months(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Kept and numbered lines of every month (``period``) that ``ledger`` has dates in; undated lines are left out."""
+    lines = ledger.select(*NARROW, "inv_ts").where(F.col("inv_ts").isNotNull())
     lines = lines.where(~starts_with_any("invoice_no", rules.excluded_prefixes))
     lines = lines.withColumn("period", F.date_format("inv_ts", "yyyyMM"))
     flagged = flag_repeats(lines, with_totals=True, scope=("period",))
     kept = material_lines(flagged, rules)
-    stamp = F.concat(F.lit(f"{year:04d}"[-2:]), F.substring("period", 5, 2))
+    stamp = F.substring("period", 3, 4)
     numbered = number_rows(kept, report_order(), run_col="invoice_no", group_cols=("period",))
     return numbered.withColumn("filing_name", filing_name("seq_no", "is_first", stamp))
 

@@ -45,6 +45,11 @@ def unfinished_parts(spark: SparkSession, path: str) -> list[str]:
     return sorted(part for part, entry in _latest(spark, path.rstrip("/"), done_only=False).items() if not entry["done"])
 
 
+def written_parts(spark: SparkSession, path: str) -> list[str]:
+    """Parts that some write has filled or emptied."""
+    return sorted(_latest(spark, path.rstrip("/"), done_only=True))
+
+
 def begin_parts(spark: SparkSession, path: str, parts: list[str]) -> str:
     """Log the start of a write of ``parts`` and return its run id."""
     run = uuid.uuid4().hex

@@ -19,6 +19,7 @@ CROSSWALK = "invoice_images"
 IMAGE_STORE = "image_files"
 REVIEWS = "review_entries"
 SHEET_ROWS = "sheet_rows"
+WORKBOOK_FILES = "workbook_files"
 REQUESTS = "report_requests"
 
 
