@@ -125,13 +125,14 @@ class Aligner:
 
 def _pairs(docs: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> list[dict]:
     """The bitmaps of each pair of ids: its documents, then a plane per binary digit of their links."""
-    rows, times = np.unique(np.stack(((a << 32) | b, docs), axis=1), axis=0, return_counts=True) if len(docs) else (np.zeros((0, 2), np.int64),) * 2
-    out = []
-    cuts = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0], [True]))) if len(rows) else [0]
+    # One number for pair and document: ids lie below 2**20, a block's documents below 2**23.
+    found, times = np.unique((a << 43) | (b << 23) | docs, return_counts=True)
+    pairs, places, out = found >> 23, found & (1 << 23) - 1, []
+    cuts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1], [True]))).tolist() if len(pairs) else [0]
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-        where, many, pair = rows[start:end, 1], times[start:end], int(rows[start, 0])
+        where, many, pair = places[start:end], times[start:end], int(pairs[start])
         planes = [where[(many >> k) & 1 == 1] for k in range(int(many.max()).bit_length())]
-        out.append({"a": pair >> 32, "b": pair & 0xFFFFFFFF, "documents": len(where),
+        out.append({"a": pair >> 20, "b": pair & (1 << 20) - 1, "documents": len(where),
                     "links": sum(len(p) << k for k, p in enumerate(planes)), "planes": [pack(p, size) for p in planes]})
     return out
 
