@@ -4,6 +4,11 @@ Two histograms of a text are compared with those of reference languages by
 Jensen-Shannon distance: the shares of character classes, and the shares of the
 language's commonest words.  The closest language counts.  A histogram of few
 words is noise, so the common words count only from ``min_words`` on.
+
+Prose of a language without a reference has none of the listed words.  Its own
+commonest words still fall off as in any language, unlike those of random letters, so
+such a text is compared by its ranks: the shares of its commonest words, whatever
+they are, with those of the references.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ CHARACTER_CLASSES = {
     "de": (778, 52, 6, 130, 21, 1, 12),
     "fr": (745, 24, 6, 165, 30, 1, 29),
     "es": (764, 24, 6, 165, 22, 1, 18),
+    "other scripts": (0, 0, 6, 165, 23, 1, 805),
 }
 
 # The commonest words of each language and how often they occur in a thousand words.
@@ -50,6 +56,7 @@ class QualityRules:
     most_repeated_percent: int = 50
     most_class_distance: float = 0.25
     most_word_distance: float = 0.32
+    most_rank_distance: float = 0.12
     min_words: int = 100
     classes: dict = field(default_factory=lambda: CHARACTER_CLASSES)
     common_words: dict = field(default_factory=lambda: COMMON_WORDS)
@@ -70,9 +77,9 @@ _CLOSING = np.isin(np.arange(256), list(b".,;:!?"))
 
 SIGNALS = pa.struct([(name, pa.int64()) for name in
                      ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-                    + [("class_distance", pa.float64()), ("word_distance", pa.float64())])
+                    + [(name, pa.float64()) for name in ("class_distance", "word_distance", "rank_distance")])
 SIGNALS_DDL = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-               "class_distance double, word_distance double")
+               "class_distance double, word_distance double, rank_distance double")
 
 
 def shannon_distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -96,6 +103,18 @@ def _nearest(counts: dict[str, np.ndarray], references: dict[str, np.ndarray]) -
     return best
 
 
+def _rank_counts(words: np.ndarray, text: np.ndarray, totals: np.ndarray, ranks: int) -> np.ndarray:
+    """Per text how often its commonest, second commonest, ... of ``words`` occurs, and the rest of its total."""
+    firsts, counts = np.unique(mix(words + text.astype(np.uint64)), return_index=True, return_counts=True)[1:]
+    order = np.lexsort((-counts, text[firsts]))
+    owner, counts = text[firsts][order], counts[order]
+    rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    out = np.zeros((len(totals), ranks + 1), np.int64)
+    out[owner[rank < ranks], rank[rank < ranks]] = counts[rank < ranks]
+    out[:, ranks] = totals - out.sum(axis=1)
+    return out
+
+
 def _signals(texts: pa.Array, rules: QualityRules) -> pa.Array:
     part = TextSlice.of(texts)
     n = len(part)
@@ -136,6 +155,12 @@ def _signals(texts: pa.Array, rules: QualityRules) -> pa.Array:
     for lang, common in rules.common_words.items():
         shares = np.array(list(common.values()), float)[np.argsort(hash_words(list(common)))] / 1000
         references[lang] = np.append(shares, 1 - shares.sum())
+    falling = {lang: np.append(-np.sort(-shares[:-1]), shares[-1]) for lang, shares in references.items()}
+    letters = np.append(0, np.cumsum(np.isin(classes, (0, 1, 6))))
+    lettered = letters[words.ends] > letters[words.starts]
+    by_length = {size: _rank_counts(plain[lettered], words.text[lettered], words.counts, size - 1)
+                 for size in {len(shares) for shares in falling.values()}}
+    by_rank = {lang: by_length[len(shares)] for lang, shares in falling.items()}
     class_references = {k: np.array(v, float) / sum(v) for k, v in rules.classes.items()}
     return pa.StructArray.from_arrays([
         pa.array(words.counts.astype(np.int64)),
@@ -145,6 +170,7 @@ def _signals(texts: pa.Array, rules: QualityRules) -> pa.Array:
         pa.array(np.bincount(words.text[covered], minlength=n).astype(np.int64)),
         pa.array(_nearest(dict.fromkeys(class_references, by_class), class_references)),
         pa.array(_nearest(by_word, references)),
+        pa.array(_nearest(by_rank, falling)),
     ], fields=list(SIGNALS))
 
 
@@ -170,9 +196,13 @@ def base_failed(signals: Column, rules: QualityRules = QualityRules()) -> Column
 
 
 def passes(signals: Column, rules: QualityRules = QualityRules()) -> Column:
-    """Whether a text keeps every rule; texts under ``min_words`` aren't judged by their common words."""
+    """Whether a text keeps every rule; texts under ``min_words`` aren't judged by their common words.
+
+    Above that, either the words of a reference or, for other languages, the ranks must fit.
+    """
     return (~base_failed(signals, rules) & (signals["class_distance"] <= rules.most_class_distance)
-            & ((signals["n_words"] < rules.min_words) | (signals["word_distance"] <= rules.most_word_distance)))
+            & ((signals["n_words"] < rules.min_words) | (signals["word_distance"] <= rules.most_word_distance)
+               | (signals["rank_distance"] <= rules.most_rank_distance)))
 
 
 def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,4 +212,5 @@ def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = docs.select("doc_id", quality_signals(F.col("text")).alias("signals"))
     return judged.select("doc_id", "signals.n_words", "signals.word_chars", "signals.n_symbols", "signals.n_dup_lines",
                          "signals.n_repeat_words", base_failed(F.col("signals")).alias("base_failed"),
-                         passes(F.col("signals")).alias("kept"), "signals.class_distance", "signals.word_distance")
+                         passes(F.col("signals")).alias("kept"), "signals.class_distance", "signals.word_distance",
+                         "signals.rank_distance")
