@@ -6,7 +6,8 @@ convolutional network reads it with the text around it, long ones in overlapping
 pieces of which the likeliest counts.  It learns from the
 patterns' own findings and from the other candidates.  Both can be rare, so it also
 learns from places all over the texts: once with the words there joined as in a path,
-once with a random key instead.  Half of all examples have the text before them
+once as a name in code, a record's number, a version or a file's name, and once with a
+random key instead.  Half of all examples have the text before them
 blanked, so that it knows a secret by its letters where no name announces it.  Its
 threshold is the highest, up to 0.9, that keeps the wanted recall on examples it has
 not seen.
@@ -76,6 +77,29 @@ def path_of(words: list[str], draw: random.Random) -> str:
     return joint.join(parts).upper() if draw.random() < 0.2 else joint.join(parts)
 
 
+def name_of(words: list[str], draw: random.Random) -> str:
+    """An ordinary string that looks like a key: a name in code, a record's number, a version or a file's name."""
+    words = ["".join(filter(str.isalnum, w)) or "x" for w in words]
+    number = str(draw.randrange(10 ** draw.randint(1, 3)))
+    form = draw.choice(("code", "constant", "record", "version", "file"))
+    if form == "code":
+        at = draw.randint(1, len(words))
+        parts = [w.capitalize() for w in words[:at]] + [number] + [w.capitalize() for w in words[at:] if draw.random() < 0.5]
+        name = "".join(parts)
+        return name[0].lower() + name[1:] if draw.random() < 0.7 else name
+    if form == "constant":
+        return "_".join([*words, number]).upper() if draw.random() < 0.7 else "_".join([*words, number]).lower()
+    groups = [str(draw.randrange(10 ** size)).zfill(size) for size in draw.choices((2, 3, 4, 6, 8), k=draw.randint(2, 4))]
+    if form == "record":
+        return draw.choice("-_/.").join([words[0][: draw.randint(2, 8)].upper(), *groups])
+    if form == "version":
+        parts = ".".join(str(draw.randrange(30)) for _ in range(draw.randint(2, 4)))
+        return "-".join([*words[:2], draw.choice(("", "v")) + parts, *draw.choice(((), ("rc" + number[0],), ("build." + groups[0],)))]).lower()
+    stem = draw.choice("-_").join(draw.choice((words, [words[0][:4].upper(), *groups])))
+    folders = "".join(w.lower() + "/" for w in words[: draw.randint(0, 3)])
+    return folders + stem + "." + draw.choice(("py", "jpg", "png", "txt", "csv", "json", "java", "html", "tar.gz", "mp4"))
+
+
 def random_key(length: int, draw: random.Random) -> str:
     return "".join(draw.choices(draw.choice(_ALPHABETS), k=length))
 
@@ -208,11 +232,12 @@ def learn_secrets(docs: DataFrame, most_examples: int = 4000, most_places: int =
             full.append(window(r.before + r.inside + r.after, at, at + len(r.inside)))
             answers.append(r.label == "yes")
             continue
-        # The same path without a key and with one at its end or before its last part.
+        # The same path without a key and with one at its end or before its last part, and a name.
         path, length = path_of(r.inside.split(), draw), draw.randint(16, 40)
         key, rest = random_key(length, draw), draw.choice(("", "", "/" + path[: draw.randint(4, 40)]))
         lead = draw.choice(("", path[-draw.randint(1, 40) :] + "/"))
-        for inside, secret in ((path[: draw.randint(16, 64)], None), (lead + key + rest, (at + len(lead), at + len(lead) + length))):
+        name = name_of(r.inside.split(), draw)
+        for inside, secret in ((path[: draw.randint(16, 64)], None), (name, None), (lead + key + rest, (at + len(lead), at + len(lead) + length))):
             a, b = draw.choice([(a, b) for a, b in pieces(at, at + len(inside))
                                 if not secret or min(b, secret[1]) - max(a, secret[0]) >= 16])
             full.append(window(r.before + inside + r.after, a, b))

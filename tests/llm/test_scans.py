@@ -55,6 +55,21 @@ def test_network_learns_from_texts_without_any_secret(spark):
     assert got[3].spans == f"network:4:{4 + len(path) + 24}" and got[4].spans == ""  # the key lies beyond one window
 
 
+def test_network_leaves_ordinary_names_alone(spark):
+    ship_package(spark)
+    words = ("the river runs under old bridges while people walk home with bread and read papers from 1987 or later about "
+             "users names buffers and sizes of photos that customers order in great number by the default time").split()
+    draw = random.Random(8)
+    network = secret_scan.learn_secrets(spark.createDataFrame([(" ".join(draw.choices(words, k=60)),) for _ in range(300)], "text string"))
+    names = ("release-2.14.3-build.7 INV-2024-000123-17 IMG_20240117_143522.jpg src/utils/string_helpers2.py readUserNameByNumber7 "
+             "DEFAULT_BUFFER_SIZE_7 customer_order_numbers_2 order-number-0004711-2024").split()
+    keys = ["".join(draw.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=24)) for _ in range(40)]
+    rows = [(i, f"you will see {name} in the list") for i, name in enumerate(names + keys)]
+    got = found(spark, rows, secret_scan.find_secrets(F.col("text"), network))
+    assert sum(got[i].spans != "" for i in range(len(names))) <= 1
+    assert sum(got[i].spans != "" for i in range(len(names), len(rows))) >= 36
+
+
 def test_personal_data_patterns_follow_their_rules():
     spans = private_data.pattern_spans
     assert spans("x a.b@c-d.example.com.") == [("email", 2, 21)]
