@@ -96,14 +96,15 @@ class Slice:
         return F.col("row_id").isin(pads) if pads else F.lit(False)
 
 
-def month_edges(lines: DataFrame) -> DataFrame:
+def month_edges(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """First and last line, in date order, of every calendar month that has lines.
 
     Undated lines form a last pseudo-month ``'~'`` (it sorts after every
-    ``yyyy-MM``), as date order puts them last.  One row per month.
+    ``yyyy-MM``), as date order puts them last.  One row per month, and per value of
+    the ``scope`` columns.
     """
     key = F.struct(F.col("inv_ts").isNull().alias("undated"), F.col("inv_ts").alias("ts"), F.col("row_id"))
-    return lines.groupBy(F.coalesce(F.date_format("inv_ts", "yyyy-MM"), F.lit(UNDATED)).alias("ym")).agg(
+    return lines.groupBy(*scope, F.coalesce(F.date_format("inv_ts", "yyyy-MM"), F.lit(UNDATED)).alias("ym")).agg(
         F.min(key).alias("first"), F.max(key).alias("last"), F.count(F.lit(1)).alias("lines"))
 
 
