@@ -14,11 +14,14 @@ documents through the same bitmaps, so no text is encoded twice.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +33,14 @@ BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 BLOCK_BYTES = 8 << 20
 ENCODED_AT_ONCE = 1 << 18
+PAIRS_AT_ONCE = 4096
+MOST_WORDS = 1 << 17
 
-BLOCKS_TYPE = """block bigint,
-    docs array<struct<doc_id: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups: string>>,
-    pairs array<struct<a: int, b: int, documents: bigint, links: bigint, planes: array<binary>>>"""
+# No byte-level token reaches over a space that a word follows, so words are encoded one by one.
+_BEFORE_WORD = re.compile(r"(?= \S)")
+
+INDEX_TYPE = """block bigint, place bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string,
+    a int, b int, documents bigint, links bigint, planes array<binary>"""
 
 
 def pack(docs: np.ndarray, size: int) -> bytes:
@@ -96,11 +103,25 @@ class Aligner:
         # After a token comes another of its side, the other side, the next group or the end.
         self.shown = np.array([f"{i}{end}" for end in (",", "|", ";", "") for i in range(most)], object)
         self.most = most
+        self.known: dict[str, list[int]] = {}
+
+    def byte_ids(self, texts: list[str]) -> list[np.ndarray]:
+        """A's ids of each text; the first ``MOST_WORDS`` words of up to 64 characters stay known."""
+        cut = [_BEFORE_WORD.split(text) for text in texts]
+        words = set(chain.from_iterable(cut))
+        new = list(words - self.known.keys())
+        self.known.update(zip(new, (e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        out = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, some)), np.int64) for some in cut]
+        full = len(self.known) > MOST_WORDS
+        for word in new:
+            if full or len(word) > 64:
+                del self.known[word]
+        return out
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Counts of A tokens, B tokens and groups of each text, its groups as text, and the links as text number, A id and B id."""
         spaced = [" " + t for t in texts]
-        a = [np.array(e.ids, np.int64) for e in self.a.encode_batch(spaced, add_special_tokens=False)]
+        a = self.byte_ids(spaced)
         b = [np.array(ids, np.int64) for ids in self.b.encode(texts, num_threads=1)]
         counts, groups, links = np.zeros((len(texts), 3), np.int64), [], ([], [], [])
         for i, (text, ids_a, ids_b) in enumerate(zip(spaced, a, b, strict=True)):
@@ -123,33 +144,32 @@ class Aligner:
         return counts, groups, tuple(np.concatenate([empty, *column]) for column in links)
 
 
-def _pairs(docs: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> list[dict]:
+def _pairs(docs: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> Iterator[dict]:
     """The bitmaps of each pair of ids: its documents, then a plane per binary digit of their links."""
     # One number for pair and document: ids lie below 2**20, a block's documents below 2**23.
     found, times = np.unique((a << 43) | (b << 23) | docs, return_counts=True)
-    pairs, places, out = found >> 23, found & (1 << 23) - 1, []
+    pairs, places = found >> 23, found & (1 << 23) - 1
     cuts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1], [True]))).tolist() if len(pairs) else [0]
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
         where, many, pair = places[start:end], times[start:end], int(pairs[start])
         planes = [where[(many >> k) & 1 == 1] for k in range(int(many.max()).bit_length())]
-        out.append({"a": pair >> 20, "b": pair & (1 << 20) - 1, "documents": len(where),
-                    "links": sum(len(p) << k for k, p in enumerate(planes)), "planes": [pack(p, size) for p in planes]})
-    return out
+        yield {"a": pair >> 20, "b": pair & (1 << 20) - 1, "documents": len(where),
+               "links": sum(len(p) << k for k, p in enumerate(planes)), "planes": [pack(p, size) for p in planes]}
 
 
 @lru_cache(maxsize=1)
-def _pairs_schema() -> pa.Schema:
-    long, text = pa.int64(), pa.string()
-    doc = pa.struct([("doc_id", long), ("n_a", long), ("n_b", long), ("n_groups", long), ("n_links", long), ("groups", text)])
-    pair = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("documents", long), ("links", long), ("planes", pa.list_(pa.binary()))])
-    return pa.schema([("block", long), ("docs", pa.list_(doc)), ("pairs", pa.list_(pair))])
+def _index_schema() -> pa.Schema:
+    long = pa.int64()
+    return pa.schema([*((name, long) for name in ("block", "place", "doc_id", "n_a", "n_b", "n_groups", "n_links")), ("groups", pa.string()),
+                      ("a", pa.int32()), ("b", pa.int32()), ("documents", long), ("links", long), ("planes", pa.list_(pa.binary()))])
 
 
 def index_blocks(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
-    """One row per block of texts: its documents with their groups, and its pairs with their bitmaps.
+    """Per block of texts a row for each document with its groups, and one for each pair of ids with its bitmaps.
 
-    ``docs`` has a unique ``doc_id`` and ``text``.  Null and empty texts, and those that a tokenizer
-    changes, have no tokens.  A block is named by its smallest ``doc_id``.
+    Rows of documents have a ``place``, their number in the block; rows of pairs have ``a`` and ``b``.
+    Null and empty texts, and those that a tokenizer changes, have no tokens.  Blocks are named by the
+    task that made them, so write the index once and read it from there.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -157,35 +177,35 @@ def index_blocks(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
         files = spark.sparkContext.broadcast((one.read(), two.read()))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
+        aligner, name = Aligner(*files.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             ids, at = batch.column("doc_id").to_pylist(), 0
             for block in slices(batch.column("text"), BLOCK_BYTES):
-                rows, links, size = [], [], len(block)
+                links, done = [], 0
                 for part in slices(block, ENCODED_AT_ONCE):
                     counts, groups, (doc, a, b) = aligner.align(part.to_pylist())
-                    links.append((doc + len(rows), a, b))
-                    rows += [{"doc_id": ids[at + len(rows) + k], "n_a": n[0], "n_b": n[1], "n_groups": n[2], "n_links": n[2], "groups": g}
-                             for k, (n, g) in enumerate(zip(counts.tolist(), groups, strict=True))]
-                pairs = _pairs(*map(np.concatenate, zip(*links, strict=True)), size)
-                yield pa.RecordBatch.from_pylist(
-                    [{"block": min(ids[at : at + size]), "docs": rows, "pairs": pairs}], _pairs_schema())
-                at += size
+                    links.append((doc + done, a, b))
+                    yield pa.RecordBatch.from_pylist([
+                        {"block": name, "place": done + k, "doc_id": ids[at + done + k], "n_a": n[0], "n_b": n[1], "n_groups": n[2],
+                         "n_links": n[2], "groups": g} for k, (n, g) in enumerate(zip(counts.tolist(), groups, strict=True))], _index_schema())
+                    done += len(part)
+                for some in batched(_pairs(*map(np.concatenate, zip(*links, strict=True)), done), PAIRS_AT_ONCE):
+                    yield pa.RecordBatch.from_pylist([{"block": name, **pair} for pair in some], _index_schema())
+                at, name = at + done, name + 1
 
-    return docs.select("doc_id", "text").mapInArrow(index, BLOCKS_TYPE)
+    return docs.select("doc_id", "text").mapInArrow(index, INDEX_TYPE)
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
     """``documents`` and ``links`` of each pair of ids, and whether no other A id has more links with its B id (``best``)."""
-    pairs = blocks.select(F.explode("pairs").alias("p")).select("p.a", "p.b", "p.documents", "p.links")
-    counts = pairs.groupBy("a", "b").agg(F.sum("documents").alias("documents"), F.sum("links").alias("links"))
+    counts = blocks.where(F.col("a").isNotNull()).groupBy("a", "b").agg(F.sum("documents").alias("documents"), F.sum("links").alias("links"))
     most = counts.groupBy("b").agg(F.max("links").alias("most"))
     return counts.join(most, "b").select("a", "b", "documents", "links", (F.col("links") == F.col("most")).alias("best"))
 
 
 def document_scores(blocks: DataFrame, counts: DataFrame) -> DataFrame:
     """``count_sum`` and ``n_best`` of each document with links, added up from its block's bitmaps."""
-    pairs = blocks.select("block", F.explode("pairs").alias("p")).select("block", "p.a", "p.b", "p.planes")
+    pairs = blocks.where(F.col("a").isNotNull()).select("block", "a", "b", "planes")
     scored = pairs.join(counts.select("a", "b", "links", "best"), ["a", "b"]).select("block", "planes", "links", "best")
 
     def add_up(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,9 +239,12 @@ def document_alignment_job(spark: SparkSession, data_dir: str, tokenizers: str |
     index_blocks(docs, os.path.join(folder, BYTE_FILE), os.path.join(folder, PIECE_FILE)).write.parquet(path)
     blocks = spark.read.parquet(path)
     scores = document_scores(blocks, pair_counts(blocks))
-    rows = blocks.select("block", F.posexplode("docs").alias("place", "d")).select("block", "place", "d.*")
+    # Groups are longer than the texts; only their digests are shuffled.
+    rows = blocks.where(F.col("place").isNotNull()).select(
+        "block", "place", "doc_id", "n_a", "n_b", "n_groups", "n_links",
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
     return rows.join(scores, ["block", "place"], "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links",
         F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
-        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "groups_sha256",
     )

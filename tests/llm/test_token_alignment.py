@@ -9,7 +9,8 @@ from ledger_audit.llm import token_alignment
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", " ", "the cat sat on the mat", "the cat, the cat and the other cats", "naïve 漢字 😀😀 ▁x", "a  b\n\nc\t",
-         "<|endoftext|> and </s>", "ﬁne ½ é", "unbelievable tokenization " * 300, "the cat sat on the mat", "\x00\x01z", "Ġx"]
+         "<|endoftext|> and </s>", "ﬁne ½ é", "unbelievable tokenization " * 300, "the cat sat on the mat", "\x00\x01z", "Ġx",
+         " \n  x \n\n y\t z  ", "a\u00a0 b \u00a0c \x1c d\x85 e", "it's 12 34,5 -- 't  's", "x" * 5000 + " y " * 50]
 
 
 def ends(tokens):
