@@ -38,6 +38,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _EDGES = ".,;:!?\"'()[]<>"
+MESSAGES_AT_ONCE = 1 << 14
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -146,16 +147,18 @@ class RandomField:
         known = nodes.labels >= 0
         own[known] = np.where(np.arange(len(LABELS)) == nodes.labels[known, None], 0, -50)
         edges = np.concatenate((nodes.beside, nodes.alike))
-        tables = np.concatenate((np.broadcast_to(self.beside, (len(nodes.beside), *self.beside.shape)),
-                                 np.broadcast_to(self.alike, (len(nodes.alike), *self.alike.shape))))
+        tables = np.stack((self.beside, self.alike))
+        kind = np.tile(np.repeat([0, 1], [len(nodes.beside), len(nodes.alike)]), 2)
         source, target = np.concatenate((edges[:, 0], edges[:, 1])), np.concatenate((edges[:, 1], edges[:, 0]))
-        tables = np.concatenate((tables, tables))
         back = np.roll(np.arange(len(source)), len(edges))
         messages = np.zeros((len(source), len(LABELS)))
         for _ in range(rounds if len(edges) else 0):
             total = own.copy()
             np.add.at(total, target, messages)
-            sent = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + tables, axis=1)
+            sent = np.empty_like(messages)
+            for at in range(0, len(source), MESSAGES_AT_ONCE):
+                some = slice(at, at + MESSAGES_AT_ONCE)
+                sent[some] = np.logaddexp.reduce((total[source[some]] - messages[back[some]])[:, :, None] + tables[kind[some]], axis=1)
             messages = 0.5 * messages + 0.5 * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True))
         np.add.at(own, target, messages)
         return np.exp(own - np.logaddexp.reduce(own, axis=1, keepdims=True))
