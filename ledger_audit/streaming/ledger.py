@@ -1,7 +1,7 @@
 """Streaming jobs over ledger lines as they load.
 
 * ``ingest``: lines into the ledger table exactly once; lines sent again are
-  recognised by ``row_id`` among the stored ones of their load day;
+  recognised by ``row_id`` among the stored ones of their load days;
 * ``material_invoices``: invoice totals and material flags kept current, late
   lines included, with repeat groups de-duplicated in the state store;
 * ``late_line_alerts``: lines loaded more than 90 days after their invoice
@@ -25,7 +25,7 @@ from ledger_audit.functions.dates import parse_invoice_date
 from ledger_audit.functions.text import starts_with_any
 from ledger_audit.operators.repeats import REPEAT_KEYS, TOTAL_TYPE
 from ledger_audit.rules import DEFAULT_RULES, Rules
-from ledger_audit.session import checkpoint_dir, work_path
+from ledger_audit.session import work_path
 from ledger_audit.sources.tables import LEDGER, table_exists
 from ledger_audit.streaming.common import (
     read_keyed,
@@ -44,21 +44,21 @@ def _work(spark: SparkSession, work_dir: str | None, name: str) -> str:
 def _append_new_lines(table: str) -> Callable[[DataFrame, int], None]:
     """Sink that appends the lines of a batch that ``table`` doesn't hold yet.
 
-    A line sent again has the load time it had at first, so a batch is compared with
-    the stored lines of its own load days only.  Each batch has partitions of its own;
-    a repeated batch writes the same ones again.
+    A line sent again has the load time it had at first, so a batch is compared only with
+    stored lines between its first and last load day.  Each batch is one partition, whatever
+    the number of its load days; a repeated batch writes the same one again.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checkpoint_dir(spark)
         lines = batch.dropDuplicates(["row_id"]).withColumn("load_day", F.to_date("loaded_at"))
         if table_exists(spark, table):
-            stored = spark.read.parquet(table).where(F.col("batch") != batch_id).select("load_day", "row_id")
-            known = stored.join(lines.select("load_day", "row_id"), ["load_day", "row_id"], "left_semi").checkpoint()
-            lines = lines.join(known, ["load_day", "row_id"], "left_anti")
+            first, last = batch.select(F.to_date(F.min("loaded_at")), F.to_date(F.max("loaded_at"))).first()
+            stored = spark.read.parquet(table).where(
+                (F.col("batch") != batch_id) & F.col("load_day").between(F.lit(first), F.lit(last)))
+            lines = lines.join(stored.select("row_id"), "row_id", "left_anti")
         (lines.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_day", "batch").parquet(table))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
 
     return append
 

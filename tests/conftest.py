@@ -120,3 +120,13 @@ def assert_same(spark_df, expected: pd.DataFrame, columns: list[str] | None = No
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"\n got      {x}\n expected {y}"
+
+
+def each_request(served):
+    """The lines of every request, those included whose report stands under another request."""
+    served = served.cache()
+    lines, others = served.where("same_as is null").drop("same_as"), served.where("same_as is not null")
+    assert others.where("row_id is not null").count() == 0
+    others = others.select("request_id", "period", others.same_as.alias("leader"))
+    shared = lines.withColumnRenamed("request_id", "leader").join(others, ["leader", "period"])
+    return lines.unionByName(shared.drop("leader"))

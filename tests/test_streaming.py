@@ -6,11 +6,13 @@ of an already delivered file -- and restarts from the same checkpoint.  The
 final table must equal the answer computed over the distinct source rows.
 """
 
+import datetime as dt
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import canon_rows, duck
+from conftest import canon_rows, duck, each_request
 
 from ledger_audit.streaming import ledger as stream_ledger
 from ledger_audit.streaming import reviews as stream_reviews
@@ -147,10 +149,10 @@ def test_request_reports_served_once(spark, landing, tmp_path):
     chunks = land(odd, "report_requests", dest, 2, "request_id", 1)
     stream_reviews.request_reports_stream(spark, str(dest), str(work), max_files_per_trigger=1)
     land_rest(dest, "report_requests", chunks, 1, redeliver=0)
-    got = stream_reviews.stream_request_reports_job(spark, str(dest), str(work)).toPandas()
+    got = each_request(stream_reviews.stream_request_reports_job(spark, str(dest), str(work))).toPandas()
     from ledger_audit.plans.requests import audit_report_for_requests_job
 
-    want = audit_report_for_requests_job(spark, odd).toPandas()
+    want = each_request(audit_report_for_requests_job(spark, odd)).toPandas()
     cols = list(want.columns)
     assert canon_rows(got, cols) == canon_rows(want, cols)
 
@@ -167,3 +169,20 @@ def test_ingest_keeps_every_line_whatever_its_load_time(spark, sf0001, tmp_path)
         got = sorted(r.row_id for r in spark.read.parquet(path).select("row_id").collect())
         assert got == table["row_id"].to_pylist()
         pq.write_table(table.slice(0, third), folder / f"part-{sent}.parquet")
+
+
+def test_lines_of_many_load_days_make_few_files(spark, tmp_path):
+    start = dt.datetime(2020, 1, 1)
+    lines = pa.table({
+        "row_id": pa.array(range(500), pa.int64()),
+        "invoice_no": [f"A-{i}" for i in range(500)],
+        "inv_date": ["2019-01-01"] * 500,
+        "loaded_at": pa.array([start + dt.timedelta(days=i) for i in range(500)], pa.timestamp("us")),
+    })
+    folder = tmp_path / "jib_lines.parquet"
+    folder.mkdir()
+    pq.write_table(lines, folder / "part-0.parquet")
+    for n, job in enumerate((stream_ledger.ingest, stream_ledger.late_line_alerts)):
+        table = job(spark, str(tmp_path), str(tmp_path / f"work-{n}"))
+        assert spark.read.parquet(table).count() == 500
+        assert len(list(Path(table).rglob("*.parquet"))) < 50
