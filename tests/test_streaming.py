@@ -186,3 +186,19 @@ def test_lines_of_many_load_days_make_few_files(spark, tmp_path):
         table = job(spark, str(tmp_path), str(tmp_path / f"work-{n}"))
         assert spark.read.parquet(table).count() == 500
         assert len(list(Path(table).rglob("*.parquet"))) < 50
+
+
+def test_alerts_sent_again_are_recognised_on_any_load_day(spark, tmp_path):
+    start = dt.datetime(2020, 1, 1)
+    folder = tmp_path / "jib_lines.parquet"
+    folder.mkdir()
+    for part, ids in enumerate((range(0, 60), range(30, 90))):
+        pq.write_table(pa.table({
+            "row_id": pa.array(ids, pa.int64()),
+            "invoice_no": [f"A-{i}" for i in ids],
+            "inv_date": ["2019-01-01"] * len(ids),
+            "loaded_at": pa.array([start + dt.timedelta(days=i) for i in ids], pa.timestamp("us")),
+        }), folder / f"part-{part}.parquet")
+        table = stream_ledger.late_line_alerts(spark, str(tmp_path), str(tmp_path / "work"))
+    assert sorted(r.row_id for r in spark.read.parquet(table).collect()) == list(range(90))
+    assert len(list(Path(table).glob("*=*"))) == 2
