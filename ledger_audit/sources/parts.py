@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,19 +58,22 @@ def begin_parts(spark: SparkSession, path: str, parts: list[str]) -> str:
     return run
 
 
-def replace_parts(rows: DataFrame, path: str, column: str, parts: list[str], order: list[str]) -> dict[str, int]:
+def replace_parts(rows: DataFrame, path: str, column: str, parts: list[str], order: list[str],
+                  finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dict[str, int]:
     """Make ``rows`` the whole content of ``parts`` of the table; returns the rows of each part.
 
     ``column`` (text) says which part a row belongs to; rows of other parts are not written.
-    Files are cut and sorted by ``order``.
+    Files are cut and sorted by ``order``.  ``finish`` makes the stored columns from the sorted
+    rows, row by row, so that long ones need not be sorted.
     """
     spark, path = rows.sparkSession, path.rstrip("/")
     run = begin_parts(spark, path, parts)
-    (rows.where(F.col(column).isin(parts)).repartitionByRange(column, *order).sortWithinPartitions(column, *order)
-     .write.partitionBy(column).parquet(f"{path}/run={run}"))
-    written = spark.read.schema(rows.schema).parquet(f"{path}/run={run}").groupBy(column).count()
+    ordered = rows.where(F.col(column).isin(parts)).repartitionByRange(column, *order).sortWithinPartitions(column, *order)
+    stored = finish(ordered)
+    stored.write.partitionBy(column).parquet(f"{path}/run={run}")
+    written = spark.read.schema(stored.schema).parquet(f"{path}/run={run}").groupBy(column).count()
     counts = dict.fromkeys(parts, 0) | {r[column]: r["count"] for r in written.collect()}
-    _record(spark, path, run, counts, rows.schema.json())
+    _record(spark, path, run, counts, stored.schema.json())
     return counts
 
 

@@ -53,3 +53,10 @@ def test_numbering_matches_brute_force(spark, groups):
     for c in ("position", "is_first", "seq_no"):
         assert (merged[c] == merged[f"{c}_want"]).all(), c
     assert [None if pd.isna(x) else x for x in merged.prev_v] == [None if x is None else x for x in merged.prev_v_want]
+
+
+def test_columns_only_sorted_by_are_not_returned(spark):
+    rows = spark.createDataFrame([(1, "b", "x"), (2, "a", "y"), (3, "c", "y")], "row_id long, name string, run string")
+    out = number_rows(rows, [F.col("name"), F.col("row_id")], run_col="run", keep=["row_id", "run"])
+    assert "name" not in out.columns
+    assert sorted((r.position, r.row_id, r.seq_no) for r in out.collect()) == [(1, 2, 1), (2, 1, 2), (3, 3, 3)]
