@@ -36,8 +36,8 @@ ENCODED_AT_ONCE = 1 << 18
 PAIRS_AT_ONCE = 4096
 MOST_WORDS = 1 << 17
 
-# No byte-level token reaches over a space that a word follows, so words are encoded one by one.
-_BEFORE_WORD = re.compile(r"(?= \S)")
+# No byte-level token reaches over the blank or line break before a word, so each word is encoded once.
+_BEFORE_WORD = re.compile(r"(?=[ \n]\S)")
 
 INDEX_TYPE = """block bigint, place bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string,
     a int, b int, documents bigint, links bigint, planes array<binary>"""
@@ -103,17 +103,33 @@ class Aligner:
         # After a token comes another of its side, the other side, the next group or the end.
         self.shown = np.array([f"{i}{end}" for end in (",", "|", ";", "") for i in range(most)], object)
         self.most = most
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """A's ids of words, each with the blank or line break before it, encoded end to end and cut where a word ends; ids as 32-bit numbers."""
+        text = "".join(words)
+        ids = np.array(self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.cumsum([len(word.encode()) for word in words])
+        cuts = np.searchsorted(np.cumsum(self.bytes_a.sizes[ids]), ends, "right")
+        if self.bytes_a.spell(ids).tobytes() != text.encode():  # no place in a changed text tells where a word ends
+            return self._encode_alone(words)
+        packed, cuts = ids.tobytes(), (4 * cuts).tolist()
+        return [packed[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+
+    def _encode_alone(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.uint32).tobytes() for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
 
     def byte_ids(self, texts: list[str]) -> list[np.ndarray]:
         """A's ids of each text; the first ``MOST_WORDS`` words of up to 64 characters stay known."""
         cut = [_BEFORE_WORD.split(text) for text in texts]
-        words = set(chain.from_iterable(cut))
-        new = list(words - self.known.keys())
-        self.known.update(zip(new, (e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        out = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, some)), np.int64) for some in cut]
+        # What stands before a text's first word may be more blanks, which must not meet those of another text.
+        blank = list({some[0] for some in cut} - self.known.keys())
+        self.known.update(zip(blank, self._encode_alone(blank), strict=True))
+        new = list(set(chain.from_iterable(cut)) - self.known.keys())
+        self.known.update(zip(new, self._encode_words(new), strict=True))
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, some)), np.uint32).astype(np.int64) for some in cut]
         full = len(self.known) > MOST_WORDS
-        for word in new:
+        for word in blank + new:
             if full or len(word) > 64:
                 del self.known[word]
         return out

@@ -61,3 +61,21 @@ def test_alignment_equals_a_brute_force_search(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert token_alignment.document_alignment_job(spark, str(tmp_path), FOLDER).count() == 0
+
+
+def test_new_words_are_encoded_end_to_end():
+    with open(os.path.join(FOLDER, token_alignment.BYTE_FILE), encoding="utf-8") as one, \
+            open(os.path.join(FOLDER, token_alignment.PIECE_FILE), "rb") as two:
+        aligner = token_alignment.Aligner(one.read(), two.read())
+    plain, encoded = aligner.a, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    aligner.a = Counting()
+    texts = [" " + (text or "") for text in TEXTS] + [" " + "".join(f"w{i}{gap}x{i}." for i in range(500)) for gap in (" ", "\n", " \n", "\n\n  ", "\t")]
+    for _ in range(2):
+        assert [ids.tolist() for ids in aligner.byte_ids(texts)] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert len(encoded) < 20
