@@ -21,7 +21,6 @@ from ledger_audit.llm.mixing import mix_sources, word_count
 from ledger_audit.llm.near_duplicates import near_duplicates
 from ledger_audit.llm.quality import passes, quality_signals
 from ledger_audit.llm.secret_scan import find_secrets, learn_secrets
-from ledger_audit.llm.spans import mask
 from ledger_audit.session import ship_package, work_path
 from ledger_audit.sources.tables import read_table
 
@@ -42,8 +41,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of each secret in its place; no document is dropped."""
     ship_package(spark)
-    found = find_secrets(F.col("text"), learn_secrets(docs))
-    masked = docs.withColumn("text", mask(F.col("text"), found))
+    masked = docs.withColumn("text", find_secrets(F.col("text"), learn_secrets(docs), masked=True))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledger_audit.llm import private_data, secret_scan
 from ledger_audit.llm.spans import joined, mask
 from ledger_audit.session import ship_package
@@ -41,6 +42,17 @@ def test_network_finds_a_secret_without_its_name(spark):
     assert got[2].spans == "" and got[-1].masked is None
 
 
+def test_masking_secrets_takes_one_python_worker(spark):
+    ship_package(spark)
+    texts = [f"é password=abc{i}defgh then AKIA{'B7' * 8} and secret=token: {'0f' * 12} end" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *(text for _, text in ODD)])), "doc_id int, text string")
+    masked = corpus_pipeline.mask_secrets(spark, docs, "")
+    assert masked._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    spans = secret_scan.find_secrets(F.col("text"), secret_scan.learn_secrets(docs))
+    assert sorted(masked.collect(), key=str) == sorted(docs.withColumn("text", mask(F.col("text"), spans)).collect(), key=str)
+    assert masked.where("doc_id = 0").first().text.startswith("é [assign] then [access] and ")
+
+
 def test_network_learns_from_texts_without_any_secret(spark):
     ship_package(spark)
     words = "the river runs under old bridges while people walk home with bread and read papers from 1987 or later".split()
