@@ -5,9 +5,11 @@ Ledger exports carry ``inv_date`` as text in three forms -- ``yyyy-MM-dd``,
 ``TBD``.  Every period job works on the parsed value, so the rule lives here
 once.  The raw text is never changed; the parsed value is a new column.
 
-Each form is first recognised by its exact shape and only then parsed, so an
+Each form is first recognised by its exact shape and only then cast, so an
 impossible date (``2024-02-30``, ``13/45/2023``) gives null instead of being
-rolled over, and the result never depends on the session time zone.
+rolled over, and the result never depends on the session time zone.  Every
+period job parses the whole ledger, some several times, so a text is matched
+once and read by a plain cast, which is much faster than date patterns.
 """
 
 from __future__ import annotations
@@ -15,36 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space removed before the shape test.
-_EDGE_SPACE = r"^\s+|\s+$"
-
-# The three accepted shapes of the date text.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
-US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
-
-
-def trimmed(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+# The accepted shapes of the date text, white space around it aside.
+ISO_DATE = r"^\s*(\d{4}-\d{2}-\d{2}(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?)\s*$"
+US_DATE = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s*$"
 
 
 def parse_invoice_date(c: Column | str) -> Column:
     """Parsed invoice date as TIMESTAMP_NTZ (midnight for date-only forms), or null."""
-    t = trimmed(c)
-    iso_day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
-    time_of_day = F.make_dt_interval(
-        F.lit(0),
-        F.substring(t, 12, 2).cast("int"),
-        F.substring(t, 15, 2).cast("int"),
-        F.substring(t, 18, 2).cast("decimal(8,6)"),
-    )
-    return (
-        F.when(t.rlike(ISO_DATE), iso_day.cast("timestamp_ntz"))
-        .when(t.rlike(ISO_DATETIME), iso_day.cast("timestamp_ntz") + time_of_day)
-        .when(t.rlike(US_DATE), F.try_to_date(t, "M/d/yyyy").cast("timestamp_ntz"))
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    col = F.col(c) if isinstance(c, str) else c
+    us_as_iso = F.when(col.rlike(US_DATE), F.regexp_replace(col, US_DATE, "$3-$1-$2"))
+    return F.when(col.contains("/"), us_as_iso).otherwise(F.regexp_extract(col, ISO_DATE, 1)).try_cast("timestamp_ntz")
 
 
 def in_period(ts: Column | str, year: int, months) -> Column:

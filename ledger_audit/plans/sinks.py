@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,7 +127,12 @@ def write_report_period(report: DataFrame, table_path: str, period: str) -> dict
     partial = period in unfinished_parts(report.sparkSession, table_path)
     if partial:
         log.warning("an earlier write of period %s did not end; writing it again", period)
-    rows = replace_parts(report.withColumn("period", F.lit(period)), table_path, "period", [period], ["position"])
+    # The sort runs its input more than once; kept, the report reads the ledger once for it.
+    kept = report.withColumn("period", F.lit(period)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = replace_parts(kept, table_path, "period", [period], ["position"])
+    finally:
+        kept.unpersist()
     return {"period": period, "partial_before": partial, "rows": rows[period]}
 
 

@@ -137,6 +137,14 @@ def test_dates_parse_only_real_dates(spark):
     ]
 
 
+def test_dates_take_three_forms_only(spark):
+    # Made-up date texts: the three forms between white space, then forms that a plain cast would read too.
+    texts = ["\t1/5/2024\n", "01/05/2024 ", " 2024-01-05 00:00:00 ", "2024", "2024-01", "2024-1-5", "2024-01-05T00:00:00",
+             "2024-01-05 00:00", "2024-01-05 00:00:00.5", "+2024-01-05", "2024-02-30 10:00:00"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_invoice_date("t").alias("ts")).collect()
+    assert [r.ts for r in got] == [dt.datetime(2024, 1, 5)] * 3 + [None] * 8
+
+
 def test_repartitioning_does_not_change_the_report(tables):
     ledger, xref = tables
     base = run(tables, 2024, [1, 3])

@@ -6,7 +6,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from ledger_audit.plans import ledger, report
+from ledger_audit.plans import ledger, report, sinks
 from ledger_audit.sources.tables import read_ledger
 
 
@@ -61,3 +61,17 @@ def test_wide_report_cuts_the_ledger_before_joining_it(spark, sf001):
     plan = physical(report.full_report_job(spark, sf001))
     # The kept lines come from a checkpoint, so the only dates left are those of the wide read's filter.
     assert any("2024-0" in line for line in plan.splitlines() if line.startswith("Condition"))
+
+
+def test_report_is_worked_out_once_when_written(spark, tmp_path):
+    lines = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(position):
+        lines.add(1)
+        return position
+
+    rows = spark.range(1, 101, 1, 4).select(F.col("id").alias("row_id"), counted("id").alias("position"))
+    written = sinks.write_report_period(rows, str(tmp_path / "reports"), "202401")
+    assert written == {"period": "202401", "partial_before": False, "rows": 100}
+    assert lines.value == 100
